@@ -11,3 +11,14 @@ without collecting anything to the driver.
 """
 
 __version__ = "0.8.0"
+
+# Functions handed to Python workers (Pandas UDFs) are shipped by value, so
+# executors need no installed copy of this package.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:  # an older cloudpickle without by-value registration
+    pass
