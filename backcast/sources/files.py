@@ -118,7 +118,7 @@ def _member_rows(name: str, data: bytes) -> pd.DataFrame:
         return pq.read_table(pa.BufferReader(data)).to_pandas()
     if kind in ("csv", "tsv"):
         return pd.read_csv(io.BytesIO(data), sep="," if kind == "csv" else "\t", dtype={"series_key": str},
-                           keep_default_na=False, na_values=[""])
+                           keep_default_na=False, na_values=[""], float_precision="round_trip")
     text = data.decode("utf-8").strip()
     obj = json.loads(text) if text.startswith("[") or text.startswith("{") else [json.loads(x) for x in text.splitlines()]
     return pd.DataFrame(obj if isinstance(obj, list) else [obj])
