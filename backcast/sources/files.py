@@ -73,20 +73,48 @@ def read_delimited(spark: SparkSession, paths: list[str], keep_text: tuple[str,
 
 
 def read_json(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """JSON lines (.jsonl) and whole-file JSON (.json: one array of objects or one object)."""
+    """JSON lines (.jsonl, .ndjson) and whole-file JSON (.json) with the given row schema.
+
+    A whole ``.json`` file holds one array of records, one record, or one
+    column-oriented object whose fields are equal-length arrays (one row per
+    index). Line files are split by Spark's JSON reader; whole files are read
+    one per row with ``wholetext`` and parsed by ``from_json`` on the
+    executors, so no file passes through the driver.
+    """
     lines = [p for p in paths if p.endswith(".jsonl") or p.endswith(".ndjson")]
     whole = [p for p in paths if p.endswith(".json")]
     frames = []
     if lines:
         frames.append(spark.read.schema(schema).json(lines))
     if whole:
-        frames.append(spark.read.schema(schema).option("multiLine", True).json(whole))
+        frames.append(_whole_json(spark.read.text(whole, wholetext=True), schema))
+    if not frames:
+        raise ValueError("no .json, .jsonl or .ndjson files given")
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
     return df
 
 
+def _whole_json(text: DataFrame, schema: T.StructType) -> DataFrame:
+    body = F.trim(F.col("value"))
+    names = schema.fieldNames()
+    doc = F.try_parse_json(body)
+    is_array = F.schema_of_variant(doc).startswith("ARRAY")
+    # A column-oriented object holds a JSON array where the row schema expects a scalar.
+    scalar_fields = [f.name for f in schema.fields if not isinstance(f.dataType, T.ArrayType)]
+    listed = [F.schema_of_variant(F.try_variant_get(doc, f"$['{n}']", "variant")).startswith("ARRAY")
+              for n in scalar_fields]
+    is_columnar = ~is_array & F.coalesce(F.greatest(*listed) if len(listed) > 1 else listed[0], F.lit(False))
+    columnar = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in schema.fields])
+    cols = F.from_json(body, columnar)
+    records = (F.when(is_array, F.from_json(body, T.ArrayType(schema)))
+               .when(is_columnar, F.arrays_zip(*[cols[n].alias(n) for n in names]))
+               .otherwise(F.array(F.from_json(body, schema))))
+    rows = text.select(F.explode(records).alias("_r"))
+    return rows.select(*[F.col("_r")[n].cast(schema[n].dataType).alias(n) for n in names])
+
+
 def _binary_files(spark: SparkSession, folder: str, patterns: list[str]) -> DataFrame:
     frames = [spark.read.format("binaryFile").option("pathGlobFilter", p).option("recursiveFileLookup", True)
               .load(folder).select("path", "content") for p in patterns]
