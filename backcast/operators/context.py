@@ -53,6 +53,11 @@ def target_track(panel: DataFrame, spec: DataFrame) -> DataFrame:
 
     Columns: series_key, target_name, pos, y, cnt (non-null values at
     positions <= pos), last_pos/last_y, next_pos/next_y.
+
+    One window pass over (series, target, position chunk) gives the in-chunk
+    count and both carries, plus each chunk's totals. The grid is dense, so a
+    chunk's totals are read from its first position with no second shuffle.
+    A small per-chunk window then stitches the chunks together.
     """
     from backcast.operators.panel import TARGET_COLUMNS
     grid = dense_grid(spec).select("series_key", "pos")
@@ -60,17 +65,33 @@ def target_track(panel: DataFrame, spec: DataFrame) -> DataFrame:
     y = long_targets(panel, spec)
     df = grid.join(y, on=["series_key", "pos", "target_name"], how="left")
     df = df.withColumn("_pc", F.floor(F.col("pos") / F.lit(POSITION_CHUNK)).cast("long"))
-    df = df.withColumn("_one", F.when(F.col("y").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    w_in = (Window.partitionBy(*TRACK_KEYS, "_pc").orderBy("pos")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    chunk_tot = df.groupBy(*TRACK_KEYS, "_pc").agg(F.sum("_one").alias("_ct"))
-    w_ch = Window.partitionBy(*TRACK_KEYS).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
-    offs = chunk_tot.select(*TRACK_KEYS, "_pc", F.coalesce(F.sum("_ct").over(w_ch), F.lit(0)).alias("_off"))
-    df = df.withColumn("_cin", F.sum("_one").over(w_in)).join(offs, on=[*TRACK_KEYS, "_pc"], how="left")
-    df = df.withColumn("cnt", (F.col("_cin") + F.col("_off")).cast("long")).drop("_cin", "_off", "_one")
-    df = _carry(df, TRACK_KEYS, forward=True)
-    df = _carry(df, TRACK_KEYS, forward=False)
-    return df.drop("_pc")
+    mark = F.when(F.col("y").isNotNull(), F.struct(F.col("pos").alias("p"), F.col("y").alias("v")))
+    df = df.withColumn("_mark", mark)
+    w = Window.partitionBy(*TRACK_KEYS, "_pc").orderBy("pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = df.select("*",
+                   F.count("y").over(upto).alias("_cin"),
+                   F.last("_mark", ignorenulls=True).over(upto).alias("_lin"),
+                   F.first("_mark", ignorenulls=True).over(after).alias("_nin"),
+                   F.count("y").over(whole).alias("_ct"),
+                   F.last("_mark", ignorenulls=True).over(whole).alias("_lch"),
+                   F.first("_mark", ignorenulls=True).over(whole).alias("_fch"))
+    chunks = df.where(F.col("pos") == F.col("_pc") * F.lit(POSITION_CHUNK)).select(*TRACK_KEYS, "_pc", "_ct", "_lch", "_fch")
+    before = Window.partitionBy(*TRACK_KEYS).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*TRACK_KEYS).orderBy("_pc").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select(*TRACK_KEYS, "_pc",
+                           F.coalesce(F.sum("_ct").over(before), F.lit(0)).alias("_off"),
+                           F.last("_lch", ignorenulls=True).over(before).alias("_lcarry"),
+                           F.first("_fch", ignorenulls=True).over(later).alias("_ncarry"))
+    df = df.drop("_ct", "_lch", "_fch").join(chunks, on=[*TRACK_KEYS, "_pc"], how="left")
+    last = F.coalesce(F.col("_lin"), F.col("_lcarry"))
+    nxt = F.coalesce(F.col("_nin"), F.col("_ncarry"))
+    return df.select("series_key", "target_name", "pos", "y",
+                     (F.col("_cin") + F.col("_off")).cast("long").alias("cnt"),
+                     last.getField("p").alias("last_pos"), last.getField("v").alias("last_y"),
+                     nxt.getField("p").alias("next_pos"), nxt.getField("v").alias("next_y"))
 
 
 def context_summary(windows: DataFrame, track: DataFrame) -> DataFrame:
