@@ -115,6 +115,13 @@ def panel_ets(spark: SparkSession, root: str) -> DataFrame:
     return S.panel_ets(_values(Backtest.load(spark, root)))
 
 
+def panel_theta(spark: SparkSession, root: str) -> DataFrame:
+    """Theta forecasts per context: seasonally adjusted SES with half the trend slope as drift."""
+    bt = Backtest.load(spark, root)
+    seasons = bt.windows.select("task_id", "seasonality").distinct()
+    return S.panel_theta(_values(bt), seasons)
+
+
 def panel_autoregression(spark: SparkSession, root: str) -> DataFrame:
     """AIC-selected autoregression on first differences per context."""
     return S.panel_autoregression(_values(Backtest.load(spark, root)))
