@@ -131,10 +131,8 @@ def quantile_metrics(spark: SparkSession, root: str) -> DataFrame:
             .select("task_id", "model_name", F.col("window_idx").cast("int"), *QUANTILE_METRICS))
 
 
-def backtest_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """One evaluation summary row per (task, model) present in the forecasts."""
-    bt = Backtest.load(spark, root)
-    forecasts = read_table(spark, root, "forecasts")
+def score_forecasts(bt: Backtest, forecasts: DataFrame) -> DataFrame:
+    """Validate forecasts against the windows and score them: one summary row per (task, model)."""
     violations = _validate(forecasts, expected_keys(bt.windows), bt.tasks)
     valid = valid_windows(forecasts, violations)
     truth = _truth(bt.windows, bt.panel, bt.spec)
@@ -144,6 +142,31 @@ def backtest_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return evaluation_summary(forecasts, bt.tasks, bt.windows, per_window)
 
 
+def backtest_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """One evaluation summary row per (task, model) present in the forecasts."""
+    bt = Backtest.load(spark, root)
+    return score_forecasts(bt, read_table(spark, root, "forecasts"))
+
+
+def benchmark(bt: Backtest, models: list[str], training_datasets: list[int]) -> DataFrame:
+    """Baseline models over every task, scored, with the training-overlap flag per task."""
+    track = materialize(target_track(bt.panel, bt.spec))
+    forecasts = materialize(_baselines(bt.windows, track, bt.panel, bt.spec, models=models))
+    flags = bt.tasks.select("task_id", "task_name", "dataset_id",
+                            F.col("dataset_id").isin(list(training_datasets)).alias("trained_on_this_dataset"))
+    return score_forecasts(bt, forecasts).join(flags, on="task_id", how="inner")
+
+
+def run_benchmark(spark: SparkSession, root: str, models: tuple[str, ...] = ("naive", "seasonal_naive", "drift"),
+                  training_datasets: tuple[int, ...] = ()) -> DataFrame:
+    """Every baseline model over all tasks: one summary row per (task, model).
+
+    Tasks whose dataset is in ``training_datasets`` are flagged as trained on,
+    so comparisons can impute or exclude them.
+    """
+    return benchmark(Backtest.load(spark, root), list(models), list(training_datasets))
+
+
 def baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """naive, seasonal naive and drift forecasts in the forecasts layout."""
     bt = Backtest.load(spark, root)

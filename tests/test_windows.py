@@ -75,3 +75,18 @@ def test_baselines_on_a_known_series(spark):
     assert fc[("seasonal_naive", 1)] == 6 and fc[("seasonal_naive", 2)] == 5
     # Drift over 5 non-null values from 1 to 6: slope 5 / 4.
     assert fc[("drift", 1)] == pytest.approx(6 + 1.25) and fc[("drift", 2)] == pytest.approx(6 + 2.5)
+
+
+def test_benchmark_scores_every_baseline_and_flags_training_overlap(spark):
+    from backcast.plans.backtest import Backtest, benchmark
+    # Made-up series 0..9 with a hole at 5: naive repeats the last value 7 at steps 8 and 9.
+    p = panel(spark, {"A": [0, 1, 2, 3, 4, None, 6, 7, 8, 9]})
+    t = task(spark, horizon=2, metric="MAE", extra=("MASE",), dataset_id=1)
+    spec = series_grid(p)
+    bt = Backtest(p, spec, t, windows_with_spec(t, spec))
+    rows = {r.model_name: r for r in benchmark(bt, ["naive", "drift"], [1]).collect()}
+    assert set(rows) == {"naive", "drift"}
+    assert rows["naive"].test_error == pytest.approx(1.5)
+    # drift over the 7 non-null context points: 7 + s * 7/6 against 8 and 9.
+    assert rows["drift"].test_error == pytest.approx(0.25)
+    assert all(r.trained_on_this_dataset and r.num_forecasts == 1 for r in rows.values())
