@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backcast.operators.sequence import explode_range, running_totals, range_sums
+from backcast.operators.sequence import POSITION_CHUNK, explode_range, range_sums, running_totals
 
 EWM_ALPHA = 0.9
 # Weights of the exponentially weighted mean fall as (1 - alpha)^k; beyond this
@@ -167,15 +167,24 @@ def rolling_features(past: DataFrame, windows: DataFrame) -> DataFrame:
     sums = range_sums(totals, keys, "pos", ["c", "s"], ranges, ["_at"], "lo", "hi")
     roll = sums.select(*keys, F.col("_at").alias("pos"),
                        F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("rolling_mean_m"))
-    # Mean after each non-null value, from the last EWM_LOOKBACK + 1 non-null values.
-    w = Window.partitionBy(*keys).orderBy("pos").rowsBetween(-EWM_LOOKBACK, 0)
-    nn = rows.where(F.col("y").isNotNull()).select(*keys, "pos", F.collect_list("y").over(w).alias("_h"))
+    # Mean after each non-null value, from the last EWM_LOOKBACK + 1 non-null values. Non-null
+    # values are numbered by the running count; the look-back runs inside ordinal chunks that
+    # carry the previous EWM_LOOKBACK values as a halo, so no task orders a whole context.
+    counted = totals.select(*keys, "pos", F.col("c").cast("long").alias("_r")).join(
+        rows.select(*keys, "pos", "y"), on=[*keys, "pos"], how="inner")
+    nn = counted.where(F.col("y").isNotNull()).withColumn(
+        "_oc", F.floor((F.col("_r") - 1) / F.lit(POSITION_CHUNK)).cast("long"))
+    halo = (nn.where((F.col("_r") - 1) % POSITION_CHUNK >= POSITION_CHUNK - EWM_LOOKBACK)
+            .withColumn("_oc", F.col("_oc") + 1).withColumn("_own", F.lit(False)))
+    staged = nn.withColumn("_own", F.lit(True)).unionByName(halo)
+    w = Window.partitionBy(*keys, "_oc").orderBy("_r").rowsBetween(-EWM_LOOKBACK, 0)
+    hist = staged.select(*keys, "_r", "_own", F.collect_list("y").over(w).alias("_h")).where(F.col("_own"))
     a = EWM_ALPHA
     after = F.aggregate(F.slice("_h", 2, EWM_LOOKBACK), F.element_at("_h", 1),
                         lambda e, y: F.lit(a) * y + F.lit(1 - a) * e)
-    nn_after = nn.select(*keys, "pos", after.alias("_after"))
-    w_last = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    allr = rows.select(*keys, "pos").join(nn_after, on=[*keys, "pos"], how="left")
-    allr = allr.withColumn("ewm_1", F.last("_after", ignorenulls=True).over(w_last))
+    nn_after = hist.select(*keys, "_r", after.alias("ewm_1"))
+    # The last non-null value strictly before pos is the one numbered count(< pos).
+    before = F.col("_r") - F.when(F.col("y").isNotNull(), 1).otherwise(0)
+    allr = counted.select(*keys, "pos", before.alias("_r")).join(nn_after, on=[*keys, "_r"], how="left")
     return roll.join(allr.select(*keys, "pos", "ewm_1"), on=[*keys, "pos"], how="inner").select(
         *keys, "pos", "rolling_mean_m", "ewm_1")
