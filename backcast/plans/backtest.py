@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +25,44 @@ from backcast.sources.tables import read_table
 
 @dataclass
 class Backtest:
-    """The shared inputs of the backtest jobs, all lazy DataFrames."""
+    """The shared inputs of the backtest jobs: clean panel, grid spec, tasks and windows.
+
+    ``load`` builds them once per Spark application and folder and keeps the
+    checkpointed copies, so every job of a session reads the same stored
+    panel, spec and windows instead of re-deriving them. As with a cached
+    Spark table, the input tables under the folder are taken as unchanged
+    for the session; call ``Backtest.refresh`` after rewriting them.
+    """
 
     panel: DataFrame
     spec: DataFrame
     tasks: DataFrame
     windows: DataFrame
+    _track: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Backtest":
-        panel = materialize(clean_panel(read_table(spark, root, "observations")))
-        spec = materialize(series_grid(panel))
-        tasks = read_table(spark, root, "tasks")
-        return cls(panel, spec, tasks, materialize(windows_with_spec(tasks, spec)))
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _LOADED:
+            panel = materialize(clean_panel(read_table(spark, root, "observations")))
+            spec = materialize(series_grid(panel))
+            tasks = read_table(spark, root, "tasks")
+            _LOADED[key] = cls(panel, spec, tasks, materialize(windows_with_spec(tasks, spec)))
+        return _LOADED[key]
+
+    @staticmethod
+    def refresh(spark: SparkSession, root: str) -> None:
+        """Forget the loaded inputs of ``root``; the next ``load`` rebuilds them."""
+        _LOADED.pop((spark.sparkContext.applicationId, root), None)
+
+    def track(self) -> DataFrame:
+        """The per-position target track of the panel, built on first use and kept."""
+        if self._track is None:
+            self._track = materialize(target_track(self.panel, self.spec))
+        return self._track
+
+
+_LOADED: dict[tuple[str, str], Backtest] = {}
 
 
 def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +175,7 @@ def backtest_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark(bt: Backtest, models: list[str], training_datasets: list[int]) -> DataFrame:
     """Baseline models over every task, scored, with the training-overlap flag per task."""
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     forecasts = materialize(_baselines(bt.windows, track, bt.panel, bt.spec, models=models))
     flags = bt.tasks.select("task_id", "task_name", "dataset_id",
                             F.col("dataset_id").isin(list(training_datasets)).alias("trained_on_this_dataset"))
@@ -170,7 +195,7 @@ def run_benchmark(spark: SparkSession, root: str, models: tuple[str, ...] = ("na
 def baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """naive, seasonal naive and drift forecasts in the forecasts layout."""
     bt = Backtest.load(spark, root)
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     return _baselines(bt.windows, track, bt.panel, bt.spec)
 
 

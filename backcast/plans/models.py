@@ -9,7 +9,6 @@ from backcast.operators import features as X
 from backcast.operators import learned as M
 from backcast.operators import postprocess as P
 from backcast.operators import statistical as S
-from backcast.operators.context import target_track
 from backcast.operators.forecasters import baseline_forecasts
 from backcast.operators.grid import grid_instant
 from backcast.operators.panel import latest_attributes
@@ -106,7 +105,7 @@ def rolling_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _values(bt: Backtest) -> DataFrame:
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     return materialize(S.context_values(bt.windows, track))
 
 
@@ -130,7 +129,7 @@ def panel_autoregression(spark: SparkSession, root: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Normal intervals around naive forecasts from one-step context residuals."""
     bt = Backtest.load(spark, root)
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     naive = baseline_forecasts(bt.windows, track, bt.panel, bt.spec, models=["naive"])
     sigma = P.one_step_sigma(_past_all_targets(bt, _split(bt)))
     return P.forecast_intervals(naive, sigma, bt.tasks)
@@ -144,7 +143,7 @@ def median_ensemble(spark: SparkSession, root: str) -> DataFrame:
 def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Model forecasts completed with seasonal naive where the model failed."""
     bt = Backtest.load(spark, root)
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     sn = baseline_forecasts(bt.windows, track, bt.panel, bt.spec, models=["seasonal_naive"])
     return P.fallback_forecast(read_table(spark, root, "forecasts"), expected_keys(bt.windows), sn, bt.tasks)
 
@@ -152,7 +151,7 @@ def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
 def global_regressor(spark: SparkSession, root: str) -> DataFrame:
     """One GBT model (absolute loss) across all series, forecasting every step."""
     bt = Backtest.load(spark, root)
-    track = materialize(target_track(bt.panel, bt.spec))
+    track = bt.track()
     return M.global_regressor(bt.windows, track)
 
 
