@@ -1,15 +1,7 @@
 -- Hourly means of sub-hourly series (modal gap below one hour) on a complete hourly grid per series;
 -- n_points counts the clean-panel rows of a bucket, null values included.
 WITH clean AS (__CLEAN_PANEL__),
-instants AS (SELECT DISTINCT series_key, ts FROM clean),
-gaps AS (
-  SELECT series_key, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY series_key ORDER BY ts) AS g
-  FROM instants),
-gap_counts AS (SELECT series_key, g, count(*) AS n FROM gaps WHERE g IS NOT NULL GROUP BY 1, 2),
-modal AS (
-  SELECT series_key, g FROM (
-    SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY n DESC, g ASC) AS rn FROM gap_counts)
-  WHERE rn = 1),
+modal AS (__MODAL_GAP__),
 buckets AS (
   SELECT c.series_key, date_trunc('hour', c.ts) AS hour_start, avg(c.value) AS value, count(*) AS n_points
   FROM clean c JOIN modal m USING (series_key)
