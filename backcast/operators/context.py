@@ -21,23 +21,28 @@ from backcast.operators.windows import long_targets
 TRACK_KEYS = ["series_key", "target_name"]
 
 
-def _carry(df: DataFrame, keys: list[str], forward: bool) -> DataFrame:
-    """Adds (<dir>_pos, <dir>_y): nearest non-null (pos, y) at or before (forward) / after."""
+def _carry(df: DataFrame, keys: list[str], forward: bool, order: str = "pos") -> DataFrame:
+    """Adds (<dir>_pos, <dir>_y): nearest non-null (order, y) at or before (forward) / after.
+
+    ``order`` is the column that orders rows within a key ("pos", or a struct
+    such as (pos, ts) when several rows share a position); ``_pc`` holds the
+    position chunk of each row.
+    """
     name = "last" if forward else "next"
-    mark = F.when(F.col("y").isNotNull(), F.struct(F.col("pos").alias("p"), F.col("y").alias("v")))
+    mark = F.when(F.col("y").isNotNull(), F.struct(F.col(order).alias("p"), F.col("y").alias("v")))
     df = df.withColumn("_mark", mark)
     if forward:
-        w_in = (Window.partitionBy(*keys, "_pc").orderBy("pos")
+        w_in = (Window.partitionBy(*keys, "_pc").orderBy(order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         inner = F.last("_mark", ignorenulls=True).over(w_in)
-        chunk_mark = F.max_by("_mark", F.when(F.col("_mark").isNotNull(), F.col("pos")))
+        chunk_mark = F.max_by("_mark", F.when(F.col("_mark").isNotNull(), F.col(order)))
         w_ch = Window.partitionBy(*keys).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
         carry = F.last("_cm", ignorenulls=True).over(w_ch)
     else:
-        w_in = (Window.partitionBy(*keys, "_pc").orderBy("pos")
+        w_in = (Window.partitionBy(*keys, "_pc").orderBy(order)
                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
         inner = F.first("_mark", ignorenulls=True).over(w_in)
-        chunk_mark = F.min_by("_mark", F.when(F.col("_mark").isNotNull(), F.col("pos")))
+        chunk_mark = F.min_by("_mark", F.when(F.col("_mark").isNotNull(), F.col(order)))
         w_ch = Window.partitionBy(*keys).orderBy("_pc").rowsBetween(1, Window.unboundedFollowing)
         carry = F.first("_cm", ignorenulls=True).over(w_ch)
     chunks = (df.groupBy(*keys, "_pc").agg(chunk_mark.alias("_cm"))

@@ -41,9 +41,10 @@ def forward_fill(filled: DataFrame) -> DataFrame:
     """Carry the last value forward; leading gaps take the first value; all-missing gives 0."""
     from backcast.operators.context import _carry
     from backcast.operators.sequence import POSITION_CHUNK
-    df = filled.select("series_key", "pos", "ts", F.col("value").alias("y"))
+    df = filled.select("series_key", "pos", "ts", F.col("value").alias("y"), F.struct("pos", "ts").alias("_ord"))
     df = df.withColumn("_pc", F.floor(F.col("pos") / F.lit(POSITION_CHUNK)).cast("long"))
-    df = _carry(df, ["series_key"], forward=True)
+    # Off-grid rows share their floor position with a grid row; (pos, ts) keeps time order.
+    df = _carry(df, ["series_key"], forward=True, order="_ord")
     first = filled.where(F.col("value").isNotNull()).groupBy("series_key").agg(
         F.min_by("value", F.struct("pos", "ts")).alias("_first"))
     df = df.join(first, on="series_key", how="left")
