@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each file under ``sql/`` is named for what it computes; ``__CLEAN_PANEL__``,
-``__MODAL_GAP__``, ``__GRID_FILL__`` and ``__SERIES_WINDOWS__`` expand to
-the shared clean-panel, modal-gap, grid-fill and window queries.
+``__MODAL_GAP__``, ``__SERIES_GRID__``, ``__GRID_FILL__`` and
+``__SERIES_WINDOWS__`` expand to the shared clean-panel, modal-gap, series
+grid, grid-fill and window queries.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ def reference_sql(name: str) -> str:
         text = text.replace("__SERIES_WINDOWS__", _strip(reference_sql("series_windows")))
     if "__GRID_FILL__" in text:
         text = text.replace("__GRID_FILL__", _strip(reference_sql("grid_fill")))
+    if "__SERIES_GRID__" in text:
+        text = text.replace("__SERIES_GRID__", _strip(reference_sql("series_grid")))
     if "__MODAL_GAP__" in text:
         text = text.replace("__MODAL_GAP__", _strip(reference_sql("modal_gap")))
     if "__CLEAN_PANEL__" in text:
