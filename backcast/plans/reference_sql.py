@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-Each file under ``sql/`` is named for what it computes; ``__CLEAN_PANEL__``,
-``__MODAL_GAP__``, ``__SERIES_GRID__``, ``__GRID_FILL__`` and
-``__SERIES_WINDOWS__`` expand to the shared clean-panel, modal-gap, series
-grid, grid-fill and window queries.
+Each file under ``sql/`` is named for what it computes. Placeholders expand
+to shared queries, in this order: ``__WINDOW_ROWS__`` (context and horizon
+rows), ``__SERIES_WINDOWS__`` (rolling windows), ``__GRID_FILL__`` (filled
+grids), ``__SERIES_GRID__`` (grid instants), ``__MODAL_GAP__`` (modal gaps)
+and ``__CLEAN_PANEL__`` (the clean panel).
 """
 
 from __future__ import annotations
@@ -12,19 +13,16 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+SHARED = [("__WINDOW_ROWS__", "window_rows"), ("__SERIES_WINDOWS__", "series_windows"),
+          ("__GRID_FILL__", "grid_fill"), ("__SERIES_GRID__", "series_grid"),
+          ("__MODAL_GAP__", "modal_gap"), ("__CLEAN_PANEL__", "clean_panel")]
+
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "__SERIES_WINDOWS__" in text:
-        text = text.replace("__SERIES_WINDOWS__", _strip(reference_sql("series_windows")))
-    if "__GRID_FILL__" in text:
-        text = text.replace("__GRID_FILL__", _strip(reference_sql("grid_fill")))
-    if "__SERIES_GRID__" in text:
-        text = text.replace("__SERIES_GRID__", _strip(reference_sql("series_grid")))
-    if "__MODAL_GAP__" in text:
-        text = text.replace("__MODAL_GAP__", _strip(reference_sql("modal_gap")))
-    if "__CLEAN_PANEL__" in text:
-        text = text.replace("__CLEAN_PANEL__", _strip(reference_sql("clean_panel")))
+    for marker, shared in SHARED:
+        if marker in text:
+            text = text.replace(marker, _strip(reference_sql(shared)))
     return text
 
 
