@@ -8,19 +8,30 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings a backtest job wants on any cluster: adaptive execution re-plans
-# joins from runtime sizes and splits skewed shuffle partitions.
+# joins from runtime sizes and splits skewed shuffle partitions. Joins are
+# never broadcast from a planner estimate (an exploded window table is
+# estimated far below its real size); adaptive execution still broadcasts a
+# side once its finished shuffle stage has measured it below 10 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.parquet.nanosAsLong": "false",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "backcast",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """Create a local session for tests and small runs."""
+                  shuffle_partitions: int = 8, driver_memory: str | None = None) -> SparkSession:
+    """Create a local session for tests and small runs.
+
+    ``driver_memory`` sizes the driver heap, which in local mode is also the
+    executors' heap; it only applies when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
