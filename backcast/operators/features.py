@@ -52,12 +52,23 @@ def forward_fill(filled: DataFrame) -> DataFrame:
 
 
 def calendar_features(filled: DataFrame) -> DataFrame:
-    """Date parts, running index and yearly seasonal terms for every row."""
-    off = filled.where(~F.col("on_grid")).groupBy("series_key").agg(F.array_sort(F.collect_list("ts")).alias("_off"))
-    j = filled.join(off, on="series_key", how="left")
-    before = F.coalesce(F.size(F.filter(F.coalesce("_off", F.array().cast("array<timestamp_ntz>")),
-                                        lambda x: x < F.col("ts"))), F.lit(0))
-    row_index = F.when(F.col("on_grid"), F.col("pos")).otherwise(F.col("pos") + 1) + before
+    """Date parts, running index and yearly seasonal terms for every row.
+
+    The running index is the rank of the instant within its series. Ordering
+    by (pos, ts) is time order on every grid: an off-grid row's floor position
+    never exceeds a later row's. The rank is a row number inside position
+    chunks plus the row counts of earlier chunks, so no task orders a whole
+    series.
+    """
+    from backcast.operators.sequence import POSITION_CHUNK
+    df = filled.withColumn("_pc", F.floor(F.col("pos") / F.lit(POSITION_CHUNK)).cast("long"))
+    w_in = Window.partitionBy("series_key", "_pc").orderBy("pos", "ts")
+    df = df.withColumn("_rin", F.row_number().over(w_in) - 1)
+    w_ch = Window.partitionBy("series_key").orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
+    offs = (df.groupBy("series_key", "_pc").agg(F.count(F.lit(1)).alias("_n"))
+            .select("series_key", "_pc", F.coalesce(F.sum("_n").over(w_ch), F.lit(0)).alias("_off")))
+    j = df.join(offs, on=["series_key", "_pc"], how="inner")
+    row_index = F.col("_rin") + F.col("_off")
     doy = F.dayofyear("ts")
     angle = F.lit(2 * math.pi) * (doy - 1) / F.lit(365.25)
     return j.select("series_key", "ts", F.hour("ts").alias("hour"),

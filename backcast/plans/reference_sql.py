@@ -1,10 +1,11 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each file under ``sql/`` is named for what it computes. Placeholders expand
-to shared queries, in this order: ``__WINDOW_ROWS__`` (context and horizon
-rows), ``__SERIES_WINDOWS__`` (rolling windows), ``__GRID_FILL__`` (filled
-grids), ``__SERIES_GRID__`` (grid instants), ``__MODAL_GAP__`` (modal gaps)
-and ``__CLEAN_PANEL__`` (the clean panel).
+to shared queries, in this order: ``__VISIBLE_INPUTS__`` (window rows as a
+forecaster sees them), ``__WINDOW_ROWS__`` (context and horizon rows),
+``__SERIES_WINDOWS__`` (rolling windows), ``__GRID_FILL__`` (filled grids),
+``__SERIES_GRID__`` (grid instants), ``__MODAL_GAP__`` (modal gaps) and
+``__CLEAN_PANEL__`` (the clean panel).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-SHARED = [("__WINDOW_ROWS__", "window_rows"), ("__SERIES_WINDOWS__", "series_windows"),
-          ("__GRID_FILL__", "grid_fill"), ("__SERIES_GRID__", "series_grid"),
+SHARED = [("__VISIBLE_INPUTS__", "visible_inputs"), ("__WINDOW_ROWS__", "window_rows"),
+          ("__SERIES_WINDOWS__", "series_windows"), ("__GRID_FILL__", "grid_fill"), ("__SERIES_GRID__", "series_grid"),
           ("__MODAL_GAP__", "modal_gap"), ("__CLEAN_PANEL__", "clean_panel")]
 
 
