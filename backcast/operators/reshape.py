@@ -60,7 +60,8 @@ def packed_violations(packed: DataFrame, id_col: str = "series_id", ts_col: str
     n = F.size(ts)
     gaps = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
                        lambda i: diff_micros(F.element_at(ts, i), F.element_at(ts, i + 1)))
-    irregular = (n >= 3) & ~F.forall(gaps, lambda g: (g == F.element_at(gaps, 1)) & (g > 0))
+    first_gap = diff_micros(F.element_at(ts, 1), F.element_at(ts, 2))
+    irregular = (n >= 3) & ~F.forall(gaps, lambda g: (g == first_gap) & (g > 0))
     mismatch = F.lit(False)
     for c in dynamic:
         if c != ts_col and c in fields:
