@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Matches, and words between spaces, remembered per Python worker; about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 def _cut_pattern(spec: dict) -> str | None:

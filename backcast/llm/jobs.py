@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm import byte_bpe, packing, token_files
+from backcast.llm import byte_bpe, packing, token_files, warc
 from backcast.llm.storage import shared_folder
 
 
@@ -43,3 +43,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, equal contents once, and list what the archives hold."""
+    path = shared_folder(spark, "warc")
+    pages = warc.with_revisits(table(spark, folder, "pages"))
+    name = F.lit("urn:page:")
+    warc.write_archive(pages.select(F.concat(name, "page_id").alias("record_id"), F.col("url").alias("target_uri"), "payload",
+                                    F.concat(name, "refers_to").alias("refers_to")), path)
+    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    return warc.read_archive(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
