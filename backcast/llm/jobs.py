@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm import byte_bpe, packing, token_files, warc
+from backcast.llm import byte_bpe, language, ngram_join, packing, prefix_forest, token_files, warc
 from backcast.llm.storage import shared_folder
 
 
@@ -55,3 +55,24 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda column: F.substring_index(column, ":", -1).cast("long")
     return warc.read_archive(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return prefix_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a quarter of the documents, chosen by id, is held out of the training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("_found"))
+    return found.select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest doc_id, and the number of documents it is similar to."""
+    found = ngram_join.linked(table(spark, folder, "documents"))
+    return found.select("row.doc_id", F.col("first").alias("group_id"), F.col("links").alias("n_links"))
