@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm import byte_bpe, language, ngram_join, packing, prefix_forest, token_files, warc
+from backcast.llm import byte_bpe, disclosure, language, ngram_join, packing, prefix_forest, token_files, warc
 from backcast.llm.storage import shared_folder
 
 
@@ -76,3 +76,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest doc_id, and the number of documents it is similar to."""
     found = ngram_join.linked(table(spark, folder, "documents"))
     return found.select("row.doc_id", F.col("first").alias("group_id"), F.col("links").alias("n_links"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's identifiers and the terms that give them away, as counts, positions and a digest."""
+    found = disclosure.span_lists(table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, disclosure.KINDS))
+    base = F.filter("found", lambda s: s["order"] < len(disclosure.PATTERNS))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["order"]), s["start"], s["end"])), ",")
+    count = lambda i: F.size(F.filter("found", lambda s: s["order"] == i)).cast("long")
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.PATTERNS)],
+                        F.sha2(named(base), 256).alias("base_sha256"), named(F.col("found")).alias("spans"))
