@@ -42,7 +42,10 @@ def series_grid(panel: DataFrame) -> DataFrame:
               .when(F.col("months") > 0,
                     F.floor(_months_between(F.col("first_ts"), F.col("last_ts")) / F.col("months")) + 1)
               .otherwise(F.floor(diff_micros("first_ts", "last_ts") / F.col("gap_us")) + 1))
-    return spec.withColumn("length", length.cast("long")).select(*SPEC_COLUMNS)
+    spec = spec.withColumn("length", length.cast("long"))
+    # A last instant early in its month lies before that month's grid instant.
+    late = (F.col("months") > 0) & (grid_instant(F.col("length") - 1) > F.col("last_ts"))
+    return spec.withColumn("length", F.col("length") - F.when(late, 1).otherwise(0)).select(*SPEC_COLUMNS)
 
 
 def grid_instant(pos: Column) -> Column:
@@ -58,6 +61,7 @@ def grid_instant(pos: Column) -> Column:
 def grid_position(ts: Column) -> Column:
     """Grid position of an instant (floor for off-grid instants)."""
     cal = F.floor(_months_between(F.col("first_ts"), ts) / F.col("months"))
+    cal = cal - F.when(grid_instant(cal) > ts, 1).otherwise(0)
     fixed = F.floor(diff_micros(F.col("first_ts"), ts) / F.col("gap_us"))
     return (F.when(F.col("gap_us").isNull(), F.lit(0))
             .when(F.col("months") > 0, cal).otherwise(fixed)).cast("long")

@@ -216,7 +216,8 @@ def fingerprint(panel: DataFrame, group: str = "dataset_id") -> DataFrame:
     mixed in so renamed or retyped columns change it too.
     """
     schema_text = panel.schema.simpleString()
-    cols = [F.col(c) for c in panel.columns]
+    # Row hashes skip nulls, so each column's null flag is hashed too.
+    cols = [c for name in panel.columns for c in (F.col(name), F.col(name).isNull())]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.hash(*cols).cast("decimal(38,0)")
     g = panel.groupBy(group).agg(F.count(F.lit(1)).alias("num_rows"), F.sum(h1).alias("_s1"), F.sum(h2).alias("_s2"))

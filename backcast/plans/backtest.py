@@ -29,9 +29,8 @@ class Backtest:
 
     ``load`` builds them once per Spark application and folder and keeps the
     checkpointed copies, so every job of a session reads the same stored
-    panel, spec and windows instead of re-deriving them. As with a cached
-    Spark table, the input tables under the folder are taken as unchanged
-    for the session; call ``Backtest.refresh`` after rewriting them.
+    panel, spec and windows instead of re-deriving them. They are built anew
+    once a file of the input tables has changed.
     """
 
     panel: DataFrame
@@ -42,7 +41,7 @@ class Backtest:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Backtest":
-        key = (spark.sparkContext.applicationId, root)
+        key = (spark.sparkContext.applicationId, root, _input_state(spark, root))
         if key not in _LOADED:
             panel = materialize(clean_panel(read_table(spark, root, "observations")))
             spec = materialize(series_grid(panel))
@@ -50,11 +49,6 @@ class Backtest:
             _LOADED[key] = cls(panel, spec, tasks, materialize(windows_with_spec(tasks, spec)))
         return _LOADED[key]
 
-    @staticmethod
-    def refresh(spark: SparkSession, root: str) -> None:
-        """Forget the loaded inputs of ``root``; the next ``load`` rebuilds them."""
-        _LOADED.pop((spark.sparkContext.applicationId, root), None)
-
     def track(self) -> DataFrame:
         """The per-position target track of the panel, built on first use and kept."""
         if self._track is None:
@@ -62,7 +56,14 @@ class Backtest:
         return self._track
 
 
-_LOADED: dict[tuple[str, str], Backtest] = {}
+_LOADED: dict[tuple[str, str, tuple], Backtest] = {}
+
+
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a file of the backtest's input tables does; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{root}/{name}.parquet" for name in ("observations", "tasks")])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def ingest_observations(spark: SparkSession, root: str) -> DataFrame:

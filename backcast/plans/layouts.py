@@ -60,6 +60,10 @@ SUMMARY_FILE_SCHEMA = T.StructType([
     T.StructField("lib_version", T.StringType()), T.StructField("task_name", T.StringType())])
 
 
+# Null and empty text stay apart, and spaces and line breaks are kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def list_text(c) -> F.Column:
     """Canonical text of a list of doubles, e.g. '[0.1, 0.5]'."""
     return F.concat(F.lit("["), F.array_join(F.transform(c, lambda x: x.cast("string")), ", "), F.lit("]"))
@@ -69,11 +73,11 @@ def write_summary_files(loaded: DataFrame, folder: str) -> None:
     """Summaries as CSV with a header, one folder per task_name."""
     out = loaded.select("task_name", "model_name", "test_error", list_text(F.col("quantile_levels")).alias(
         "quantile_levels"), "num_forecasts", "lib_version")
-    out.write.mode("overwrite").partitionBy("task_name").options(header=True, escape='"').csv(folder)
+    out.write.mode("overwrite").partitionBy("task_name").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
-    df = (spark.read.schema(SUMMARY_FILE_SCHEMA).options(header=True, escape='"', basePath=folder)
+    df = (spark.read.schema(SUMMARY_FILE_SCHEMA).options(**CSV_OPTIONS, multiLine=True, basePath=folder)
           .csv(os.path.join(folder, "task_name=*")))
     return df.select("task_name", "model_name", "test_error", "quantile_levels", "num_forecasts", "lib_version")
 
