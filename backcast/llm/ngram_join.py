@@ -137,7 +137,8 @@ def find_links(classes: DataFrame, texts: DataFrame, words: int, similarity: flo
              .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select("key", "band", "value", F.least("block", "_with").alias("one"), F.greatest("block", "_with").alias("other"), "block"))
     dealt = stored(dealt, "buckets")
-    wanted = texts.join(dealt.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    # Merged at every size: the keys grow with the corpus, and a broadcast would only pay on a small one.
+    wanted = texts.join(dealt.select("key").distinct().hint("merge"), "key", "left_semi").dropDuplicates(["key"])
     tasks = dealt.join(classes, "key").join(wanted, "key").repartition(*BUCKET).sortWithinPartitions(*BUCKET)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
