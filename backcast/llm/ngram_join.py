@@ -151,17 +151,23 @@ def find_links(classes: DataFrame, texts: DataFrame, words: int, similarity: flo
     return tasks.mapInArrow(verify, "a binary, b binary, links bigint")
 
 
-def linked(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Each document as a struct ``row``, with what it links to.
+def signed_rows(docs: DataFrame, words: int, similarity: float, recall: float) -> DataFrame:
+    """A stored copy of ``docs`` as a struct ``row``, with a number per row, its n-gram set's ``key`` and its ``bands``."""
+    sign = signed(F.col("row.text"), words, *choose_bands(similarity, recall))
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    return stored(rows.withColumn("signed", sign).select("row", "number", "signed.*"), "signed")
 
-    ``group`` is equal for documents that links connect, and null for those
-    without words. ``first`` is the smallest doc_id of the group, and ``links``
-    the number of other documents that are similar enough to this one.
+
+def grouped_classes(rows: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``key``, ``group``, ``first`` and ``links`` of each class of equal n-gram sets.
+
+    ``first`` holds the ``doc_id`` and ``number`` of the group's row with the
+    smallest doc_id; a null one comes last.
     """
-    sign = signed(F.col("row.text"), words, *choose_bands(similarity, recall))
-    rows = stored(docs.select(F.struct("*").alias("row")).withColumn("signed", sign).select("row", "signed.*"), "signed")
+    doc_id = F.col("row.doc_id")
     classes = stored(rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.first("bands").alias("bands"), F.count("*").alias("copies"), F.min("row.doc_id").alias("first")), "classes")
+        F.first("bands").alias("bands"), F.count("*").alias("copies"),
+        F.min(F.struct(doc_id.isNull().alias("unknown"), doc_id.alias("doc_id"), "number")).alias("first")), "classes")
     links = stored(find_links(classes.select("key", "bands", "copies"), rows.select("key", "row.text"), words, similarity), "links")
     counted = links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("near"))
     connected = connected_components(links.select("a", "b")).withColumnRenamed("node", "key")
@@ -169,8 +175,19 @@ def linked(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
                .withColumn("group", F.coalesce("root", "key")))
     # A group of several classes has its smallest doc_id in one of them; most groups are one class and need no join.
     smallest = grouped.where("root IS NOT NULL OR near IS NOT NULL").groupBy("group").agg(F.min("first").alias("smallest"))
-    known = grouped.join(smallest, "group", "left").select(
+    return grouped.join(smallest, "group", "left").select(
         "key", "group", F.coalesce("smallest", "first").alias("first"), (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("links"))
+
+
+def linked(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Each document as a struct ``row``, with what it links to.
+
+    ``group`` is equal for documents that links connect, and null for those
+    without words. ``first`` is the smallest doc_id of the group, and ``links``
+    the number of other documents that are similar enough to this one.
+    """
+    rows = signed_rows(docs, words, similarity, recall)
+    known = grouped_classes(rows, words, similarity).withColumn("first", F.col("first.doc_id"))
     return (rows.select("row", "key").where("key IS NOT NULL").join(known, "key").select("row", "group", "first", "links")
             .unionByName(rows.where("key IS NULL").select(
                 "row", F.lit(None).cast("binary").alias("group"), F.col("row.doc_id").alias("first"), F.lit(0).cast("long").alias("links"))))
@@ -178,6 +195,8 @@ def linked(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
 
 def one_of_each_group(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The documents with only that of the smallest doc_id kept of each linked group; those without words all stay."""
-    found = linked(docs, words, similarity, recall)
-    kept = found.where("group IS NOT NULL AND row.doc_id <=> first").dropDuplicates(["group"])
-    return kept.unionByName(found.where("group IS NULL")).select("row.*")
+    rows = signed_rows(docs, words, similarity, recall)
+    # Groups are settled on row numbers, so that texts are shuffled once, and by a key that never repeats.
+    kept = grouped_classes(rows, words, similarity).select("first.number").distinct()
+    chosen = rows.where("key IS NOT NULL").select("row", "number").join(kept.hint("merge"), "number", "left_semi")
+    return chosen.select("row.*").unionByName(rows.where("key IS NULL").select("row.*"))
