@@ -162,6 +162,6 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
 
     def decode(rows: pa.Array) -> pa.Array:
         vocabulary = byte_vocabulary(ranks_path)
-        return pa.array([None if row.as_py() is None else vocabulary.decode(row.as_py()) for row in rows], pa.binary())
+        return pa.array([vocabulary.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in rows], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
