@@ -118,8 +118,9 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     languages = sorted(counts)
     model = LanguageModel(languages, np.log((1 + total) / (1 + with_feature)) + 1, np.zeros((FEATURES, len(languages))))
     sample = texts.sampleBy("lang", {lang: min(1.0, per_language / n) for lang, n in counts.items()}, seed=1)
-    vectors = sample.select("lang", _vector(F.col("text"), model).alias("v")).select("lang", "v.*").toPandas()
-    examples = sorted(((np.asarray(f), np.asarray(v), languages.index(lang)) for lang, f, v in vectors.itertuples(index=False)),
+    vectors = sample.select("lang", _vector(F.col("text"), model).alias("v")).select("lang", "v.*").toArrow()
+    # The examples are views of the collected table, without copies.
+    examples = sorted(((f.values.to_numpy(), v.values.to_numpy(), languages.index(lang.as_py())) for lang, f, v in zip(*vectors.columns)),
                       key=lambda e: (e[2], len(e[0]), e[1].sum()))  # the same order whichever task came first
     held_back = examples[::5]
     fit([e for i, e in enumerate(examples) if i % 5] or examples, model)
