@@ -40,10 +40,11 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     rank_of = ranks.get
-    never = len(ranks) * n + n
     # A leaf holds rank * n + position, so that the smallest is the leftmost of the lowest rank.
-    found = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
-    leaves = [never if rank is None else rank * n + i for i, rank in enumerate(found)]
+    # A pair without a rank counts as one of rank `last`, which is never merged.
+    last = len(ranks)
+    never = last * n
+    leaves = [rank_of(piece[i:i + 2], last) * n + i for i in range(n - 1)]
     levels = [leaves]
     while len(levels[-1]) > FAN_OUT:
         below = levels[-1]
@@ -55,18 +56,17 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         left = first % n
         right = after[left]
         after[left] = stop = after[right]
-        rank = None
         if stop < n:
             before[stop] = left
-            rank = rank_of(piece[left:after[stop]])
             leaves[right] = never
-        elif right < n - 1:
-            leaves[right] = never
-        leaves[left] = never if rank is None else rank * n + left
+            leaves[left] = rank_of(piece[left:after[stop]], last) * n + left
+        else:
+            leaves[left] = never
+            if right < n - 1:
+                leaves[right] = never
         start = before[left]
         if left:
-            rank = rank_of(piece[start:stop])
-            leaves[start] = never if rank is None else rank * n + start
+            leaves[start] = rank_of(piece[start:stop], last) * n + start
         if leaves is not top:
             for leaf in (right, left, start):
                 _raise(levels, leaf)
@@ -115,24 +115,26 @@ class ByteVocabulary:
             if ids is None:
                 if not word or word[-1].isspace():
                     return self._encode_matches(text)
-                ids = self._encode_matches(" " + word)
+                # A word of letters is one match, with the space before it.
+                letters = word.isascii() and word.isalpha()
+                ids = self._encode_match(" " + word) if letters else self._encode_matches(" " + word)
                 if len(word) <= LONGEST_REMEMBERED and len(known) < REMEMBERED:
                     known[word] = ids
             out.append(ids)
         return b"".join(out)
 
     def _encode_matches(self, text: str) -> bytes:
-        out = []
-        for match in self.matches(text):
-            ids = self.merged.get(match)
-            if ids is None:
-                ids = array("i", merge(match.encode(), self.ranks)).tobytes()
-                if len(match) <= LONGEST_REMEMBERED:
-                    if len(self.merged) >= REMEMBERED:
-                        self.merged.clear()
-                    self.merged[match] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self._encode_match, self.matches(text)))
+
+    def _encode_match(self, match: str) -> bytes:
+        ids = self.merged.get(match)
+        if ids is None:
+            ids = array("i", merge(match.encode(), self.ranks)).tobytes()
+            if len(match) <= LONGEST_REMEMBERED:
+                if len(self.merged) >= REMEMBERED:
+                    self.merged.clear()
+                self.merged[match] = ids
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

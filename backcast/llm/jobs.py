@@ -40,9 +40,11 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode the ids again, and give digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     coded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    # Spark would chain a decoder that directly follows the encoder, and then encode every text twice.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2(byte_bpe.decode_ids(ids, ranks), 256).alias("decoded_sha256"))
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
