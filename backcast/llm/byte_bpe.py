@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Children per node of the segment tree: one call of min() over them costs little more than one over two.
 FAN_OUT = 16
 #: Matches, and words between spaces, remembered per Python worker; about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Longer ones are rare and large, and are not remembered.
 LONGEST_REMEMBERED = 64
 
