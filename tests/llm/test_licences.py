@@ -18,3 +18,17 @@ def test_files_declare_or_inherit_licences(spark):
 
 def test_an_empty_tree_gives_no_rows(spark):
     assert licences.scan(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_licence_files_and_wrapped_headers_are_compared_whole(spark):
+    holder = "Copyright (c) 2021 Made-up Harbour Works and contributors\n\n"
+    mit = licences.TEXTS["MIT"].split("\n", 2)[2]  # without its title
+    gpl = ["This program is free software: you can redistribute it and/or", "modify it under the terms of the GNU General Public License as",
+           "published by the Free Software Foundation, either version 3 of the", "License, or (at your option) any later version."]
+    bsd = licences.TEXTS["BSD-2-Clause"]
+    files = {f"{name}/LICENSE": (name, holder + text) for name, text in licences.TEXTS.items()} | {
+        "untitled/COPYING": ("MIT", holder + mit), "a.py": ("GPL-3.0", "\n".join(["#!/bin/python", "# Harbour tools", "#", *(f"# {g}" for g in gpl), "", "run()"])),
+        "b.c": ("BSD-2-Clause", f"/*\n{holder}{bsd}*/\nint main() {{ return 0; }}\n"), "c.js": ("MIT", "// SPDX-License-Identifier: MIT\nrun()"),
+        "d.js": (None, "// SPDX-License-Identifier: Harbour-1.0\nrun()"), "e/LICENSE": ("MIT", "MIT License")}
+    rows = licences.scan(spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {path: licence for path, (licence, _) in files.items()}
