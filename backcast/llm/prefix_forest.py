@@ -3,7 +3,8 @@
 Each tree of the forest is a sorted array of long hash strings, whose bits are
 the signs of random projections. A query descends to the entries that share
 the longest prefix with its own hash. If all trees together hold too few, it
-ascends in every tree by one bit at a time until they hold enough. The prefix
+ascends in every tree by one bit at a time until they hold enough, and until one
+tree alone holds as many different rows as are wanted, or all. The prefix
 length therefore adapts to how dense the space is around each query.
 
 The rows are dealt into blocks of bounded size, each with its own forest, and
@@ -57,8 +58,11 @@ class Forest:
         signs = (points @ self.planes > 0).reshape(len(points), -1, self.bits)
         return (signs @ (1 << np.arange(self.bits, dtype=np.int64)[::-1])).T
 
-    def descend(self, queries: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per query its prefix length, and per tree and query the range of entries with that prefix."""
+    def descend(self, queries: np.ndarray, enough: int, different: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query its prefix length, and per tree and query the range of entries with that prefix.
+
+        All trees together hold ``enough`` entries, which may repeat a row, and one of them ``different`` rows.
+        """
         hashes = self._hashes(np.column_stack([queries, np.zeros(len(queries))]))
         depth = np.full(len(queries), -1)
         low, high = np.zeros_like(hashes), np.zeros_like(hashes)
@@ -71,13 +75,13 @@ class Forest:
             for t, entries in enumerate(self.sorted):
                 low[t, open_] = np.searchsorted(entries, start[t])
                 high[t, open_] = np.searchsorted(entries, start[t] + step)
-            held = (high[:, open_] - low[:, open_]).sum(0)
-            depth[open_[(held >= enough) | (length == 0)]] = length
+            held = high[:, open_] - low[:, open_]
+            depth[open_[(held.sum(0) >= enough) & (held.max(0) >= different) | (length == 0)]] = length
         return depth, low, high
 
     def search(self, queries: np.ndarray, k: int, enough: int) -> Iterator[tuple[int, np.ndarray]]:
         """Per query, the rows found that may be among its ``k`` nearest, ties of the last included."""
-        _, low, high = self.descend(queries, enough)
+        _, low, high = self.descend(queries, enough, k)
         found: list[list[np.ndarray]] = [[] for _ in queries]
         for t, order in enumerate(self.order):
             shared = pd.DataFrame({"low": low[t], "high": high[t]}).groupby(["low", "high"]).indices
@@ -101,7 +105,9 @@ def nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.Da
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     vectors, asked = (np.stack(x["embedding"]).astype(float) for x in (rows, queries))
     ids, parts = rows["vec_id"].to_numpy(), []
-    for q, found in Forest(vectors).search(asked, k + 1, int(OFFERED * len(rows)) + k):
+    # Rows with a query's own id are found too, but are no neighbours.
+    own = int(rows["vec_id"].value_counts().reindex(queries["vec_id"], fill_value=0).max())
+    for q, found in Forest(vectors).search(asked, k + own, int(OFFERED * len(rows)) + k):
         query_id = queries["vec_id"].iat[q]
         found = found[ids[found] != query_id]
         scores = np.einsum("ij,j->i", vectors[found], asked[q])  # row by row: equal rows get equal scores

@@ -2,6 +2,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from backcast.llm import order_minhash, prefix_forest
 
@@ -36,6 +37,19 @@ def test_most_nearest_vectors_are_found_and_ties_go_to_smaller_ids(spark):
     assert hits >= 0.9 * 300
 
 
+def test_small_tables_give_as_many_neighbours_as_they_hold():
+    rng = np.random.default_rng(7)
+    for n, equal, repeated in [(2, 0, 1), (4, 4, 1), (15, 0, 1), (21, 0, 1), (60, 0, 1), (200, 12, 1), (40, 0, 30)]:
+        points = rng.standard_normal((n, 16))
+        points /= np.sqrt((points**2).sum(1, keepdims=True))
+        points[:equal] = points[0]
+        ids = [0] * repeated + list(range(1, n - repeated + 1))
+        points[:repeated] = points[0]
+        rows = pd.DataFrame({"vec_id": ids, "embedding": list(points)})
+        found = prefix_forest.nearest_in_block(rows.drop_duplicates("vec_id"), rows, 20).groupby("query_id").size()
+        assert found.to_dict() == {i: min(20, n - ids.count(i)) for i in ids}
+
+
 def test_no_vectors_give_no_neighbours(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert prefix_forest.nearest(none, none).count() == 0
