@@ -1,16 +1,16 @@
 """Find and remove personal data, and terms that give it away, with Spark SQL functions only.
 
 Four patterns find identifiers: e-mail and IP addresses, card and phone
-numbers. Each distinct identifier is a protected entity. Terms near it can give
-it away, such as the name beside an address. How much a term discloses is
-measured over the whole corpus: the pointwise mutual information of the term and
-the entity, as a share of the entity's information content. At 1 the term occurs
-only with this entity; at 0 it says nothing about it.
+numbers. Each distinct identifier is a protected entity. Other terms of the
+documents that name it can give it away, such as the name of an address's owner.
+How much a term discloses is measured over all documents: the pointwise mutual
+information of the term and the entity, as a share of the entity's information
+content. At 1 the term occurs only with this entity; at 0 it says nothing about it.
 
 * From ``GENERALISED`` on, the term is replaced by a placeholder in documents
   that name the entity; from ``REMOVED`` on, it is removed.
-* A term needs ``SUPPORT`` different surroundings as evidence. Copies of one
-  passage are one surrounding, and an identifier found once discloses nothing.
+* A term needs ``SUPPORT`` different documents as evidence. Exact copies are one
+  document here, or all rare words of a copied text would count as disclosing.
 
 Positions count code points; ends are exclusive. A null text has no spans and
 stays null. Repeated rows are treated alike. An empty table gives no rows.
@@ -35,12 +35,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Any identifier holds a match of this, which is faster to find: an e-mail address, phone, IP address or card.
+HINT = r"@|\+[0-9]|[0-9](?:\.[0-9]|(?:[\x20-]?[0-9]){15})"
 TERM, WORD = "term", r"\p{L}++"
 KINDS = [*PATTERNS, TERM]
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on either side of an identifier that count as its surroundings.
-NEAR = 60
-SHORTEST_TERM = 4
 SUPPORT = 3
 GENERALISED, REMOVED = 0.9, 0.97
 PLACEHOLDERS = {"email": "<EMAIL>", "ip": "<IP>", "card": "<CARD>", "phone": "<PHONE>", TERM: "<RELATED>"}
@@ -55,7 +54,7 @@ def is_valid(kind: Column, value: Column) -> Column:
 
 
 def matches(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """``row``, ``kind``, ``start``, ``end``, ``value`` and surroundings of all matches in ``row`` and ``text``.
+    """``row``, ``kind``, ``start``, ``end``, ``value`` and the text's hash ``copy`` of all matches in ``row`` and ``text``.
 
     Splitting by the same pattern gives the text between the matches, and a
     running sum of both lengths the positions.
@@ -63,36 +62,41 @@ def matches(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias("values")) for k, p in patterns.items()])
     found = rows.select("row", "text", F.explode(F.filter(kinds, lambda k: F.size(k["values"]) > 0)).alias("f"))
     between = reduce(lambda c, k: c.when(F.col("f.kind") == k, F.split("text", patterns[k], -1)), patterns, F)
-    after = F.slice("between", F.lit(2), F.size("values"))
-    each = (found.select("row", "f.kind", "f.values", between.alias("between"))
-            .select("row", "kind", F.posexplode(F.arrays_zip("values", F.col("between").alias("before"), after.alias("after"))).alias("i", "m"))
-            .select("row", "kind", "i", F.col("m.values").alias("value"), "m.before", "m.after").where("value IS NOT NULL"))
-    # A word that the edge of the surroundings cuts does not count.
-    near = lambda gap, side, cut: F.when(F.length(gap) > NEAR, F.regexp_replace(side(gap, F.lit(NEAR)), cut, "")).otherwise(F.col(gap))
+    each = (found.select("row", F.xxhash64("text").alias("copy"), "f.kind", "f.values", between.alias("before"))
+            .select("row", "copy", "kind", F.posexplode(F.arrays_zip("values", "before")).alias("i", "m"))
+            .select("row", "copy", "kind", "i", F.col("m.values").alias("value"), "m.before").where("value IS NOT NULL"))
     width = F.length("value")
-    each = each.select("row", "kind", "i", "value", (F.length("before") + width).cast("long").alias("step"),
-                       F.concat_ws(" ", near("before", F.right, r"^\p{L}+"), near("after", F.left, r"\p{L}+$")).alias("near"))
+    each = each.select("row", "copy", "kind", "i", "value", (F.length("before") + width).cast("long").alias("step"))
     end = F.sum("step").over(Window.partitionBy("row", "kind").orderBy("i"))
-    return each.withColumn("end", end).select("row", "kind", (F.col("end") - width).alias("start"), "end", "value", "near")
+    return each.withColumn("end", end).select("row", "kind", (F.col("end") - width).alias("start"), "end", "value", "copy")
 
 
 def words(text: Column) -> Column:
-    """The different terms of a text, in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= SHORTEST_TERM))
+    """The different terms of a text, in lower case, without those within e-mail addresses; other identifiers hold no letters."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.filter(F.split(F.lower(outside), r"[^\p{L}]+"), lambda w: w != ""))
+
+
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows whose text may hold an identifier, so that joins move few other texts."""
+    return rows.where(F.col("text").rlike(HINT))
 
 
 def disclosing_terms(rows: DataFrame, entities: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``disclosure`` of terms that give an identifier away, from the whole corpus."""
-    near = entities.select("row", "value", "near", F.explode(words(F.col("near"))).alias("term"))
-    # A hash stands for the surroundings, so that copies of a long passage stay small.
-    pairs = near.groupBy("value", "term", F.xxhash64("near").alias("place")).agg(F.count_distinct("row").alias("rows"))
-    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("rows").alias("together")).where(F.col("places") >= SUPPORT)
-    counts = entities.groupBy("value").agg(F.count_distinct("row").alias("named"))
+    named = entities.groupBy("value", "copy").agg(F.count_distinct("row").alias("copies"), F.min("row").alias("row"))
+    # An identifier in fewer documents has no term with enough of them.
+    shared = named.groupBy("value").agg(F.count("*").alias("texts"), F.sum("copies").alias("named")).where(F.col("texts") >= SUPPORT)
+    # The first of equal texts stands for all.
+    naming = named.join(shared, "value").groupBy("row").agg(F.first("copies").alias("copies"), F.collect_list(F.struct("value", "named")).alias("values"))
+    pairs = (identified(rows).join(naming, "row").select("copies", "values", F.explode(words(F.col("text"))).alias("term"))
+             .select("copies", "term", F.explode("values").alias("v")).groupBy("v.value", "v.named", "term")
+             .agg(F.count("*").alias("texts"), F.sum("copies").alias("together")).where(F.col("texts") >= SUPPORT))
     with_term = rows.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = rows.agg(F.count("*").alias("total"))
     content = -F.log(F.col("named") / F.col("total"))
-    given = F.log(F.least(F.lit(1.0), F.col("together") / F.col("with_term")))
-    return (pairs.join(counts, "value").join(with_term, "term").crossJoin(total).where("named < total")  # one row
+    given = F.log(F.col("together") / F.col("with_term"))
+    return (pairs.join(with_term, "term").crossJoin(total).where("named < total")  # one row
             .select("value", "term", ((given + content) / content).alias("disclosure")).where(F.col("disclosure") >= GENERALISED))
 
 
@@ -101,7 +105,7 @@ def find_spans(rows: DataFrame) -> DataFrame:
     entities = stored(matches(rows, PATTERNS).where(is_valid(F.col("kind"), F.col("value"))), "identifiers")
     flagged = stored(entities.select("row", "value").distinct().join(disclosing_terms(rows, entities), "value")
                      .groupBy("row", "term").agg(F.max("disclosure").alias("disclosure")), "terms")
-    terms = matches(rows.join(flagged.select("row").distinct(), "row", "left_semi"), {TERM: WORD})
+    terms = matches(identified(rows).join(flagged.select("row").distinct(), "row", "left_semi"), {TERM: WORD})
     terms = terms.withColumn("term", F.lower("value")).join(flagged, ["row", "term"])
     return (entities.select("row", "kind", "start", "end", F.lit(False).alias("removed"))
             .unionByName(terms.select("row", "kind", "start", "end", (F.col("disclosure") >= REMOVED).alias("removed"))))

@@ -57,6 +57,15 @@ def test_a_term_seen_only_with_an_identifier_is_removed(docs_of):
     assert clean[254] is None and disclosure.sanitised(docs).columns == docs.columns
 
 
+def test_short_and_distant_names_are_removed(docs_of):
+    rng = random.Random(3)
+    filler = lambda: " ".join(rng.choices(["rain", "harbour", "of", "the", "old", "wind", "sea"], k=60))
+    footer = "\nSent from the old harbour by the sea and the wind of the rain, of the old sea: li@mail.example"
+    texts = [f"Li {filler()}{footer}" for _ in range(5)] + [f"{filler()} sent from by and" for _ in range(200)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(docs_of(texts)).collect()}
+    assert [clean[i] for i in range(205)] == [t.replace("Li ", " ").replace("li@mail.example", "<EMAIL>") for t in texts]
+
+
 def test_overlapping_identifiers_leave_no_rest(docs_of):
     texts = ["call +4111 1111 1111 111 or +1 555 010 9999.", "😀 10.0.0.1@mail.example and 10.0.0.1"]
     clean = {r.doc_id: r.text for r in disclosure.sanitised(docs_of(texts)).collect()}
