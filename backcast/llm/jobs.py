@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm import byte_bpe, disclosure, language, ngram_join, packing, prefix_forest, token_files, warc
+from backcast.llm import byte_bpe, disclosure, language, mixing, ngram_join, packing, prefix_forest, resampling, token_files, warc
+from backcast.llm.ordering import with_total_before
 from backcast.llm.storage import shared_folder
 
 
@@ -89,3 +90,25 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda i: F.size(F.filter("found", lambda s: s["order"] == i)).cast("long")
     return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.PATTERNS)],
                         F.sha2(named(base), 256).alias("base_sha256"), named(F.col("found")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    The mix is half as long again as all documents. Sources weigh 3, 1 and 2 in
+    turn, in the order of their names with null last, and repeat at most once.
+    """
+    docs = table(spark, folder, "documents")
+    source = F.col("source")
+    ranked = with_total_before(docs.select("source").distinct(), [source.isNull(), source], F.lit(1), "rank")
+    weights = ranked.select("source", F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("rank") % 3).cast("int")).alias("weight"))
+    mix = mixing.mixed(docs, weights, share=1.5, repeats=2, carried=["source", "doc_id"])
+    return (mix.groupBy("row", "number", "size", "source_size", "target").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+            .select("row.doc_id", "size", "source_size", "target", "taken", "first_slot"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are most like the benchmark's, and rank them."""
+    found = resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, least_words=20,
+                                 longest=1, buckets=10_000, seed=2024, carried=["doc_id"])
+    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
