@@ -18,8 +18,9 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Matches, and words between spaces, remembered per Python worker; about 200 bytes each.
-REMEMBERED = 400_000
+#: Words between spaces that are remembered per Python worker, and matches within them; about 200 bytes each.
+WORDS_REMEMBERED = 300_000
+MATCHES_REMEMBERED = 50_000
 
 
 def _cut_pattern(spec: dict) -> str | None:
@@ -84,7 +85,7 @@ class TextEncoder:
         new = {word: b"".join(map(self.known.__getitem__, matches)) for word, matches in found.items()}
         for i in missing:
             coded[i] = new[words[i]]
-        if len(self.words) < REMEMBERED:
+        if len(self.words) < WORDS_REMEMBERED:
             self.words.update(new)
 
     def _direct(self, text: str) -> bytes:
@@ -103,7 +104,7 @@ class TextEncoder:
         return self.tokenizer.normalizer.normalize_str(text)
 
     def _learn(self, new: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > MATCHES_REMEMBERED:
             self.known = _Relearn(self._direct)
         ids = np.frombuffer(self._direct(" ".join(new)), "<u4")
         stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
