@@ -78,8 +78,8 @@ def words(text: Column) -> Column:
 
 
 def identified(rows: DataFrame) -> DataFrame:
-    """The rows whose text may hold an identifier, so that joins move few other texts."""
-    return rows.where(F.col("text").rlike(HINT))
+    """The rows whose text may hold an identifier, so that joins move no other texts."""
+    return rows.where("hinted")
 
 
 def disclosing_terms(rows: DataFrame, entities: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def disclosing_terms(rows: DataFrame, entities: DataFrame) -> DataFrame:
 
 def find_spans(rows: DataFrame) -> DataFrame:
     """``row``, ``kind``, ``start``, ``end`` and ``removed`` of all identifiers and disclosing terms."""
-    entities = stored(matches(rows, PATTERNS).where(is_valid(F.col("kind"), F.col("value"))), "identifiers")
+    entities = stored(matches(identified(rows), PATTERNS).where(is_valid(F.col("kind"), F.col("value"))), "identifiers")
     flagged = stored(entities.select("row", "value").distinct().join(disclosing_terms(rows, entities), "value")
                      .groupBy("row", "term").agg(F.max("disclosure").alias("disclosure")), "terms")
     terms = matches(identified(rows).join(flagged.select("row").distinct(), "row", "left_semi"), {TERM: WORD})
@@ -111,24 +111,29 @@ def find_spans(rows: DataFrame) -> DataFrame:
             .unionByName(terms.select("row", "kind", "start", "end", (F.col("disclosure") >= REMOVED).alias("removed"))))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """A stored copy of ``docs`` as a struct ``doc``, with a number per row, since doc_id may repeat or be null."""
-    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "documents")
+def numbered(docs: DataFrame, *more: Column) -> DataFrame:
+    """A stored copy of ``docs`` as a struct ``doc``, with a number per row, since doc_id may repeat or be null, and ``more`` columns."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), *more), "documents")
+
+
+def hinted() -> Column:
+    """Whether a text may hold an identifier."""
+    return F.coalesce(F.col("text").rlike(HINT), F.lit(False)).alias("hinted")
 
 
 def span_lists(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id`` and ``found``: its spans as ``(order, start, end)``, sorted; order is the place in ``KINDS``."""
-    rows = numbered(docs.select("doc_id", "text"))
+    rows = numbered(docs.select("doc_id", "text"), hinted())
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    lists = (find_spans(rows.select("row", "doc.text")).groupBy("row")
+    lists = (find_spans(rows.select("row", "doc.text", "hinted")).groupBy("row")
              .agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end"))).alias("found")))
     return rows.select("row", "doc.doc_id").join(lists, "row", "left").select("doc_id", F.coalesce("found", F.array()).alias("found"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with placeholders for identifiers and disclosing terms; documents without any stay as they are."""
-    rows = numbered(docs)
-    spans = stored(find_spans(rows.select("row", "doc.text")), "spans")
+    rows = numbered(docs, hinted())
+    spans = stored(find_spans(rows.select("row", "doc.text", "hinted")), "spans")
     order = Window.partitionBy("row").orderBy("start", F.desc("end"), "kind")
     done = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # Where spans overlap, the first one's placeholder stands for all.
@@ -140,4 +145,5 @@ def sanitised(docs: DataFrame) -> DataFrame:
     piece = lambda c: F.concat(F.substring(text, (c["done"] + 1).cast("int"), F.greatest(F.lit(0), c["start"] - c["done"]).cast("int")), c["label"])
     last = F.array_max(F.transform("cuts", lambda c: c["end"]))
     clean = F.concat(F.array_join(F.transform("cuts", piece), ""), F.substring(text, (last + 1).cast("int"), F.length(text)))
-    return rows.join(cuts, "row", "left").select(F.col("doc").withField("text", F.coalesce(clean, text)).alias("doc")).select("doc.*")
+    changed = identified(rows).join(cuts, "row", "left").select(F.col("doc").withField("text", F.coalesce(clean, text)).alias("doc"))
+    return changed.unionByName(rows.where("NOT hinted").select("doc")).select("doc.*")
