@@ -1,4 +1,4 @@
-"""Export layouts, role detection, summary files and the streaming rollup jobs."""
+"""Export layouts, role detection and summary files."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ from backcast.plans.models import _model_inputs
 from backcast.operators.reshape import as_univariate as _as_univariate
 from backcast.session import materialize, scratch_dir
 from backcast.sources.tables import read_table
-from backcast.streaming import rollup as R
 
 
 def _univ(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +86,3 @@ def write_summaries(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_dir(spark, f"summaries-{uuid.uuid4().hex}")
     write_summary_files(C.load_summaries(read_table(spark, root, "summaries")), folder)
     return read_summary_files(spark, folder)
-
-
-def streaming_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly sums per series of the feed, ignoring rows more than 24 h behind the watermark."""
-    return R.hourly_rollup(read_table(spark, root, "observations"))
