@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backcast.operators.grid import SPEC_COLUMNS, grid_instant, positioned
+from backcast.operators.grid import grid_instant, grid_position, positioned
+from backcast.operators.schedule import is_calendar_step, shifted
 from backcast.operators.sequence import explode_range
 from backcast.operators.panel import TARGET_COLUMNS, COVARIATE_COLUMNS
 
@@ -25,19 +26,23 @@ WINDOW_KEYS = ["task_id", "window_idx", "series_key"]
 def task_specs(tasks: DataFrame) -> DataFrame:
     """Normalised task parameters with defaults applied.
 
-    ``step`` defaults to the horizon, ``initial`` to ``-H - (W-1)*step``;
-    metric names are trimmed, upper-cased and de-duplicated, quantile levels
+    ``step`` defaults to the horizon, ``initial`` to ``-H - (W-1)*step``. A task
+    whose first cutoff is a date has it in ``initial_date`` instead, and its step
+    may be a calendar step (``calendar_step``, see ``schedule``). Metric names are trimmed, upper-cased and de-duplicated, quantile levels
     sorted (empty when none).
     """
     h, w = F.col("horizon").cast("long"), F.col("num_windows").cast("long")
-    step = F.coalesce(F.col("window_step_size").cast("long"), h)
+    step = F.when(F.col("window_step_size").isNull(), h).otherwise(F.col("window_step_size").try_cast("long"))
+    initial = F.when(F.col("initial_cutoff").isNull(), -h - (w - 1) * step).otherwise(F.col("initial_cutoff").try_cast("long"))
     metrics = F.array_distinct(F.transform(
         F.concat(F.array(F.col("eval_metric")), F.coalesce(F.col("extra_metrics"), F.array().cast("array<string>"))),
         lambda x: F.upper(F.trim(x))))
     return tasks.select(
         "task_id", "task_name", "dataset_id", h.alias("horizon"), w.alias("num_windows"),
         step.alias("step"),
-        F.coalesce(F.col("initial_cutoff").cast("long"), -h - (w - 1) * step).alias("initial"),
+        initial.alias("initial"),
+        F.when(initial.isNull(), F.col("initial_cutoff").try_cast("timestamp_ntz")).alias("initial_date"),
+        F.when(is_calendar_step(F.col("window_step_size")), F.col("window_step_size")).alias("calendar_step"),
         F.coalesce(F.col("min_context_length"), F.lit(1)).cast("long").alias("min_context_length"),
         F.col("max_context_length").cast("long").alias("max_context_length"),
         F.coalesce(F.col("seasonality"), F.lit(1)).cast("int").alias("seasonality"),
@@ -58,7 +63,9 @@ def task_violations(tasks: DataFrame) -> DataFrame:
     checks = {
         "horizon_not_positive": F.col("horizon") < 1,
         "num_windows_not_positive": F.col("num_windows") < 1,
-        "step_not_positive": F.col("step") < 1,
+        "step_not_positive": F.coalesce(F.col("step") < 1, F.col("calendar_step").isNull()),
+        "calendar_step_without_date": F.col("calendar_step").isNotNull() & F.col("initial_date").isNull(),
+        "unknown_initial_cutoff": F.col("initial").isNull() & F.col("initial_date").isNull() & F.col("calendar_step").isNull(),
         "initial_cutoff_too_late": (F.col("initial") < 0) & (F.col("initial") > default_initial),
         "context_limit_below_one": (F.col("min_context_length") < 1) | (F.col("max_context_length") < 1),
         "level_out_of_range": F.exists("levels", lambda q: (q <= 0) | (q >= 1)),
@@ -77,13 +84,22 @@ def task_violations(tasks: DataFrame) -> DataFrame:
 
 
 def windows_with_spec(tasks: DataFrame, spec: DataFrame) -> DataFrame:
-    """Every (task, window, series) with cutoff, context start, eligibility and grid spec."""
-    t = task_specs(tasks)
+    """Every (task, window, series) with cutoff, context start, eligibility and grid spec.
+
+    A cutoff given as a date (``cutoff_date``) falls after the grid instants up to
+    and including it. A whole-number step moves it by as many instants.
+    """
+    t = task_specs(tasks).withColumn("window_idx", F.explode(F.sequence(F.lit(0), (F.col("num_windows") - 1).cast("int"))))
+    by_calendar = shifted(F.col("initial_date"), F.col("calendar_step"), F.col("window_idx"))
+    t = t.withColumn("cutoff_date", F.when(F.col("calendar_step").isNotNull(), by_calendar).otherwise(F.col("initial_date")))
     j = t.join(spec, on="dataset_id", how="inner")
-    j = j.withColumn("window_idx", F.explode(F.sequence(F.lit(0), (F.col("num_windows") - 1).cast("int"))))
     L = F.col("length")
-    c = F.least(F.greatest(L + F.col("initial") + F.col("window_idx") * F.col("step"), F.lit(0)), L)
-    j = j.withColumn("cutoff_pos", c.cast("long"))
+    first = F.when(F.col("cutoff_date").isNull(), L + F.col("initial")).when(
+        F.col("cutoff_date") >= F.col("first_ts"), F.least(grid_position(F.col("cutoff_date")) + 1, L)).otherwise(F.lit(0))
+    moved = F.when(F.col("calendar_step").isNotNull(), F.lit(0)).otherwise(F.col("window_idx") * F.col("step"))
+    c = F.least(F.greatest(first + moved, F.lit(0)), L)
+    # Generated, so that the expression is not copied into every column that uses it.
+    j = j.withColumn("cutoff_pos", F.explode(F.array(c.cast("long"))))
     j = j.withColumn("start_pos", F.when(F.col("max_context_length").isNull(), F.lit(0).cast("long"))
                      .otherwise(F.greatest(F.col("cutoff_pos") - F.col("max_context_length"), F.lit(0))))
     j = j.withColumn("eligible", (F.col("cutoff_pos") >= F.col("min_context_length"))

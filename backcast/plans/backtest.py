@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backcast.operators.context import target_track
-from backcast.operators.forecasters import baseline_forecasts as _baselines
+from backcast.operators.forecasters import BASELINE_MODELS, baseline_forecasts as _baselines
 from backcast.operators.frequency import hourly_buckets
 from backcast.operators.grid import series_grid
 from backcast.operators.metrics import (evaluation_summary, scored_points, seasonal_error as _scales,
@@ -200,6 +200,27 @@ def baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return _baselines(bt.windows, track, bt.panel, bt.spec)
 
 
+def baseline_errors(bt: Backtest, tasks: DataFrame) -> DataFrame:
+    """MASE of every baseline per window of the given tasks, which need not be those of ``bt``.
+
+    One row per task, window with an eligible series, and model: the window's
+    ``cutoff`` if the task names dates, ``n_series`` and ``mase``, the mean over
+    targets, null if one has no point. Points without a forecast do not count.
+    """
+    windows = materialize(windows_with_spec(tasks, bt.spec).where("eligible"))
+    keys = ["task_id", "window_idx", "series_key", "target_name"]
+    forecasts = _baselines(windows, bt.track(), bt.panel, bt.spec).where("prediction IS NOT NULL")
+    points = forecasts.join(_truth(windows, bt.panel, bt.spec), [*keys, "step", "ts"]).join(_scales(windows, bt.panel, bt.spec), keys)
+    scaled = F.when(F.col("abs_scale") > 0, F.abs(F.col("y") - F.col("prediction")) / F.col("abs_scale"))
+    per_target = points.groupBy("task_id", "window_idx", "model_name", "target_name").agg(F.avg(scaled).alias("mase"))
+    means = per_target.groupBy("task_id", "window_idx", "model_name").agg(F.count("mase").alias("_known"), F.avg("mase").alias("mase"))
+    each = (windows.groupBy("task_id", "window_idx").agg(F.first("cutoff_date").alias("cutoff"), F.count("*").alias("n_series"),
+                                                          F.first(F.size("targets")).alias("_targets"))
+            .withColumn("model_name", F.explode(F.array(*map(F.lit, BASELINE_MODELS)))))
+    return each.join(means, ["task_id", "window_idx", "model_name"], "left").select(
+        "task_id", "window_idx", "model_name", "cutoff", "n_series", F.when(F.col("_known") == F.col("_targets"), F.col("mase")).alias("mase"))
+
+
 HOT_METER = "GRID-LOAD-TOTAL"
 
 _TASK_SCHEMA = T.StructType([
