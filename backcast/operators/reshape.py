@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,9 +100,28 @@ def unpack_series(packed: DataFrame) -> DataFrame:
                     "region", "store_size")
 
 
-def panel_to_wide(panel: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One row per instant, one column per named series (outer-aligned)."""
-    return panel.groupBy("ts").pivot("series_key", list(series)).agg(F.first("value"))
+def panel_to_wide(panel: DataFrame) -> DataFrame:
+    """One row per dataset and instant with ``series_keys``, all series of the dataset in order, and their ``values``.
+
+    Values are placed by the number of their series, so that no table needs a
+    column per series. A series without a value at the instant has null there.
+    """
+    listed = panel.groupBy("dataset_id").agg(F.array_sort(F.collect_set("series_key")).alias("series_keys"))
+    numbers = listed.select("dataset_id", F.posexplode("series_keys").alias("number", "series_key"))
+    known = panel.join(numbers, ["dataset_id", "series_key"]).groupBy("dataset_id", "ts").agg(
+        F.collect_list(F.when(F.col("value").isNotNull(), F.struct("number", "value"))).alias("known"))
+
+    def place(known: pa.Array, sizes: pa.Array) -> pa.Array:
+        starts = np.concatenate([[0], np.cumsum(sizes.to_numpy(), dtype=np.int64)])
+        values, missing = np.zeros(starts[-1]), np.ones(starts[-1], bool)
+        points = known.flatten()
+        rows = np.repeat(np.arange(len(known)), known.value_lengths().to_numpy())
+        at = starts[rows] + points.field("number").to_numpy()
+        values[at], missing[at] = points.field("value").to_numpy(), False
+        return pa.LargeListArray.from_arrays(starts, pa.array(values, mask=missing)).cast(pa.list_(pa.float64()))
+
+    values = F.arrow_udf(place, "array<double>")("known", F.size("series_keys"))
+    return known.join(listed, "dataset_id").select("dataset_id", "ts", "series_keys", values.alias("values"))
 
 
 def wide_to_panel(wide: DataFrame, ts_col: str = "ts", keep: Sequence[str] = ()) -> DataFrame:

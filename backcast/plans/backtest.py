@@ -12,7 +12,8 @@ from backcast.operators.context import target_track
 from backcast.operators.forecasters import BASELINE_MODELS, baseline_forecasts as _baselines
 from backcast.operators.frequency import hourly_buckets
 from backcast.operators.grid import series_grid
-from backcast.operators.metrics import (evaluation_summary, scored_points, seasonal_error as _scales,
+from backcast.operators.metrics import (Metric, custom_metrics as _custom, error_breakdown as _breakdown,
+                                        evaluation_summary, extra_metrics, scored_points, seasonal_error as _scales,
                                         valid_windows, validate_predictions as _validate, window_metrics)
 from backcast.operators.panel import PANEL_COLUMNS, clean_panel, latest_attributes
 from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligible_counts, expected_keys,
@@ -21,6 +22,7 @@ from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligibl
                                         task_specs, windows_with_spec)
 from backcast.session import materialize
 from backcast.sources.tables import read_table
+from backcast.streaming.monitor import single_forecasts
 
 
 @dataclass
@@ -157,6 +159,22 @@ def quantile_metrics(spark: SparkSession, root: str) -> DataFrame:
             .select("task_id", "model_name", F.col("window_idx").cast("int"), *QUANTILE_METRICS))
 
 
+def custom_metrics(spark: SparkSession, root: str, metrics: list[Metric] | None = None) -> DataFrame:
+    """Metrics that the user gives, or else bias, floored WAPE and coverage, per valid (task, model, window)."""
+    bt = Backtest.load(spark, root)
+    forecasts = read_table(spark, root, "forecasts")
+    valid = materialize(valid_windows(forecasts, _validate(forecasts, expected_keys(bt.windows), bt.tasks)))
+    points = scored_points(forecasts, _truth(bt.windows, bt.panel, bt.spec), _scales(bt.windows, bt.panel, bt.spec), valid, bt.tasks)
+    return _custom(points, valid, bt.tasks, metrics or extra_metrics())
+
+
+def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Where each model's forecasts fail: scaled error by region, customer segment and forecast step."""
+    bt = Backtest.load(spark, root)
+    return _breakdown(single_forecasts(read_table(spark, root, "forecasts")), _truth(bt.windows, bt.panel, bt.spec),
+                      _scales(bt.windows, bt.panel, bt.spec), latest_attributes(read_table(spark, root, "series_attrs")))
+
+
 def score_forecasts(bt: Backtest, forecasts: DataFrame) -> DataFrame:
     """Validate forecasts against the windows and score them: one summary row per (task, model)."""
     violations = _validate(forecasts, expected_keys(bt.windows), bt.tasks)

@@ -121,3 +121,8 @@ def fill_missing(panel: DataFrame, spec: DataFrame) -> DataFrame:
     off = pos.where(~F.col("on_grid")).select("series_key", "pos", "ts", "value", "volume",
                                               F.lit(False).alias("filled"), F.lit(False).alias("on_grid"))
     return filled.unionByName(off)
+
+
+def panel_to_wide(spark: SparkSession, root: str) -> DataFrame:
+    """All series of each dataset aligned on their instants, one row per instant."""
+    return R.panel_to_wide(clean_panel(read_table(spark, root, "observations")))

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each file under ``sql/`` is named for what it computes. Placeholders expand
-to shared queries, in this order: ``__FREQUENCY_LABELS__`` (series frequency
+to shared queries, in this order: ``__HORIZON_TRUTH__`` (true values over
+horizons), ``__SEASONAL_SCALES__`` (in-context seasonal errors), ``__FREQUENCY_LABELS__`` (series frequency
 labels), ``__VISIBLE_INPUTS__`` (window rows as a
 forecaster sees them), ``__WINDOW_ROWS__`` (context and horizon rows),
 ``__SERIES_WINDOWS__`` (rolling windows), ``__GRID_FILL__`` (filled grids),
@@ -15,7 +16,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-SHARED = [("__FREQUENCY_LABELS__", "frequency_labels"), ("__VISIBLE_INPUTS__", "visible_inputs"), ("__WINDOW_ROWS__", "window_rows"),
+SHARED = [("__HORIZON_TRUTH__", "horizon_truth"), ("__SEASONAL_SCALES__", "seasonal_scales"), ("__FREQUENCY_LABELS__", "frequency_labels"), ("__VISIBLE_INPUTS__", "visible_inputs"), ("__WINDOW_ROWS__", "window_rows"),
           ("__SERIES_WINDOWS__", "series_windows"), ("__GRID_FILL__", "grid_fill"), ("__SERIES_GRID__", "series_grid"),
           ("__MODAL_GAP__", "modal_gap"), ("__CLEAN_PANEL__", "clean_panel")]
 
