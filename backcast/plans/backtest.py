@@ -16,6 +16,7 @@ from backcast.operators.metrics import (Metric, custom_metrics as _custom, error
                                         evaluation_summary, extra_metrics, scored_points, seasonal_error as _scales,
                                         valid_windows, validate_predictions as _validate, window_metrics)
 from backcast.operators.panel import PANEL_COLUMNS, clean_panel, latest_attributes
+from backcast.operators.regression import covariate_forecasts
 from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligible_counts, expected_keys,
                                         ground_truth as _truth, model_inputs as _inputs,
                                         past_future_split as _split, rolling_windows as _rolling,
@@ -192,6 +193,28 @@ def backtest_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return score_forecasts(bt, read_table(spark, root, "forecasts"))
 
 
+def covariate_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each task's covariates help: the error of one kind of model with and without them."""
+    bt = Backtest.load(spark, root)
+    return gain_from_covariates(bt, latest_attributes(read_table(spark, root, "series_attrs")))
+
+
+def gain_from_covariates(bt: Backtest, attributes: DataFrame) -> DataFrame:
+    """``error_without``, ``error_with``, ``gain`` and ``num_forecasts`` per task that names a covariate.
+
+    The gain is the part of the error that goes; it is null where an error is,
+    or where there was none to begin with.
+    """
+    tasks = bt.tasks.where("size(known_dynamic_columns) + size(past_dynamic_columns) + size(static_columns) > 0")
+    some = Backtest(bt.panel, bt.spec, tasks, materialize(bt.windows.join(tasks.select("task_id"), "task_id", "left_semi")))
+    forecasts = materialize(covariate_forecasts(some.windows, some.panel, some.spec, attributes))
+    error = lambda model: F.max(F.when(F.col("model_name") == model, F.col("test_error"))).alias(f"error_{model}")
+    errors = score_forecasts(some, forecasts).groupBy("task_id").agg(error("without"), error("with"), F.max("num_forecasts").alias("num_forecasts"))
+    gain = F.when(F.col("error_without") != 0, 1 - F.col("error_with") / F.col("error_without"))
+    return tasks.select("task_id").join(errors, "task_id", "left").select(
+        "task_id", "error_without", "error_with", gain.alias("gain"), F.coalesce("num_forecasts", F.lit(0).cast("long")).alias("num_forecasts"))
+
+
 def benchmark(bt: Backtest, models: list[str], training_datasets: list[int]) -> DataFrame:
     """Baseline models over every task, scored, with the training-overlap flag per task."""
     track = bt.track()
