@@ -66,11 +66,6 @@ def ingest_report(observations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_clean_rows"))
 
 
-def write_clean_panel(panel: DataFrame, path: str) -> None:
-    """Write the clean panel partitioned by dataset_id (a full snapshot)."""
-    panel.write.mode("overwrite").partitionBy("dataset_id").parquet(path)
-
-
 def latest_attributes(series_attrs: DataFrame) -> DataFrame:
     """Current static attributes per series_key.
 

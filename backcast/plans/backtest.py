@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,15 @@ from backcast.operators.grid import series_grid
 from backcast.operators.metrics import (Metric, custom_metrics as _custom, error_breakdown as _breakdown,
                                         evaluation_summary, extra_metrics, scored_points, seasonal_error as _scales,
                                         valid_windows, validate_predictions as _validate, window_metrics)
-from backcast.operators.panel import PANEL_COLUMNS, clean_panel, latest_attributes
+from backcast.operators.panel import PANEL_COLUMNS, clean_panel, ingest_report, latest_attributes, merge_into_panel
+from backcast.operators.versions import VersionedStore
 from backcast.operators.regression import covariate_forecasts
 from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligible_counts, expected_keys,
                                         ground_truth as _truth, model_inputs as _inputs,
                                         past_future_split as _split, rolling_windows as _rolling,
                                         task_specs, windows_with_spec)
 from backcast.session import materialize
+from backcast.outputs import JobOutputs
 from backcast.sources.tables import read_table
 from backcast.streaming.monitor import single_forecasts
 
@@ -69,9 +72,18 @@ def _input_state(spark: SparkSession, root: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
-def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
-    """The clean panel: latest delivered row per (series_key, ts), NaN as null."""
-    return clean_panel(read_table(spark, root, "observations")).select(*PANEL_COLUMNS)
+def ingest_observations(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The clean panel: latest delivered row per (series_key, ts), NaN as null.
+
+    It becomes a new version of the panel kept in the folder ``store``, by dataset;
+    without a folder a new one is made. A later ``ingested_at`` replaces the stored
+    row, and a repeated delivery changes nothing. ``report`` counts exact repeats
+    and superseded corrections.
+    """
+    observations, outputs = read_table(spark, root, "observations"), JobOutputs(spark, "ingest_observations")
+    outputs.write("report", ingest_report(observations))
+    versions = VersionedStore(spark, store or f"{outputs.folder}/panel", ["series_key", "ts"], partition_by="dataset_id")
+    return versions.merged("observations", observations, lambda rows, old: merge_into_panel(old, rows).select(*PANEL_COLUMNS)).select(*PANEL_COLUMNS)
 
 
 def rolling_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +141,12 @@ def seasonal_error(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     bt = Backtest.load(spark, root)
-    forecasts = read_table(spark, root, "forecasts")
-    return _validate(forecasts, expected_keys(bt.windows), bt.tasks)
+    forecasts, outputs = read_table(spark, root, "forecasts"), JobOutputs(spark, "validate_predictions")
+    violations = outputs.write("violations", _validate(forecasts, expected_keys(bt.windows), bt.tasks))
+    window = ["task_id", "model_name", "window_idx"]
+    for name, how in (("quarantine", "left_semi"), ("valid", "left_anti")):
+        outputs.write(name, forecasts.join(violations.select(*window).distinct(), window, how))
+    return violations
 
 
 def _window_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -235,10 +251,19 @@ def run_benchmark(spark: SparkSession, root: str, models: tuple[str, ...] = ("na
 
 
 def baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """naive, seasonal naive and drift forecasts in the forecasts layout."""
-    bt = Backtest.load(spark, root)
-    track = bt.track()
-    return _baselines(bt.windows, track, bt.panel, bt.spec)
+    """naive, seasonal naive and drift forecasts in the forecasts layout, written by task.
+
+    All tasks and models are forecast in one plan, so ``timings`` shares out its
+    seconds by the number of forecasts. Baselines need no training.
+    """
+    bt, outputs = Backtest.load(spark, root), JobOutputs(spark, "baseline_forecasts")
+    track, began = bt.track(), time.perf_counter()
+    forecasts = outputs.write("forecasts", _baselines(bt.windows, track, bt.panel, bt.spec), partition_by=("task_id",))
+    seconds, counts = time.perf_counter() - began, forecasts.groupBy("task_id", "model_name").count()
+    total = counts.agg(F.sum("count").alias("_total"))  # one row
+    outputs.write("timings", counts.crossJoin(total).select("task_id", "model_name", F.lit(0.0).alias("training_time_s"),
+                                                            (F.col("count") / F.col("_total") * seconds).alias("inference_time_s")))
+    return forecasts
 
 
 def baseline_errors(bt: Backtest, tasks: DataFrame) -> DataFrame:

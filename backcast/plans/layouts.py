@@ -16,6 +16,7 @@ from backcast.plans.backtest import Backtest
 from backcast.plans.models import _model_inputs
 from backcast.operators.reshape import as_univariate as _as_univariate
 from backcast.session import materialize, scratch_dir
+from backcast.outputs import JobOutputs
 from backcast.sources.tables import read_table
 
 
@@ -25,8 +26,9 @@ def _univ(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def export_long_layout(spark: SparkSession, root: str) -> DataFrame:
-    """unique_id / ds / y past and future tables of univariate tasks."""
+    """unique_id / ds / y past and future tables of univariate tasks, beside ``statics``, a row per series."""
     u, t = _univ(spark, root)
+    JobOutputs(spark, "export_long_layout").write("statics", E.long_layout_statics(u, t))
     return E.long_layout(u, t)
 
 

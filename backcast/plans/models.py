@@ -18,6 +18,7 @@ from backcast.plans.backtest import Backtest
 from backcast.plans.panel import _clean, fill_missing
 from backcast.operators.grid import series_grid
 from backcast.session import materialize
+from backcast.outputs import JobOutputs
 from backcast.sources.tables import read_table
 
 
@@ -160,10 +161,12 @@ def _stand_in_loader():
 
 
 def apply_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """A user forecaster run over packed window inputs (here: mean of the last three values)."""
+    """A user forecaster run over packed window inputs (here: mean of the last three values); ``timings`` has its seconds per task."""
     bt = Backtest.load(spark, root)
     packed = M.pack_window_inputs(_model_inputs(spark, root, bt), bt.tasks)
-    raw = M.apply_forecaster(packed, _stand_in_loader, name="mean_of_last_three")
+    outputs = JobOutputs(spark, "apply_forecaster")
+    raw = outputs.write("forecasts", M.apply_forecaster(packed, _stand_in_loader, name="mean_of_last_three"))
+    outputs.write("timings", M.forecaster_timings(raw))
     w = bt.windows.where(F.col("eligible")).select("task_id", "window_idx", "series_key", "cutoff_pos", "first_ts",
                                                    "gap_us", "months", "month_end", "tod_us")
     j = raw.join(w, on=["task_id", "window_idx", "series_key"], how="inner")

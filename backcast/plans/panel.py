@@ -10,6 +10,7 @@ from backcast.operators import reshape as R
 from backcast.operators.grid import dense_grid, positioned, series_grid
 from backcast.operators.panel import clean_panel, latest_attributes
 from backcast.session import materialize
+from backcast.outputs import JobOutputs
 from backcast.sources.tables import read_table
 
 
@@ -20,12 +21,16 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 def build_packed_panel(spark: SparkSession, root: str) -> DataFrame:
     """One row per series with time-ordered value lists and current static attributes."""
     attrs = latest_attributes(read_table(spark, root, "series_attrs"))
-    return R.build_packed_panel(_clean(spark, root), attrs)
+    return JobOutputs(spark, "build_packed_panel").write("panel", R.build_packed_panel(_clean(spark, root), attrs))
 
 
 def validate_packed_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Every violation of every delivered packed series."""
-    return R.packed_violations(read_table(spark, root, "packed_series"))
+    """Every violation of every delivered packed series, which go to ``quarantine``; the others go to ``valid``."""
+    packed, outputs = read_table(spark, root, "packed_series"), JobOutputs(spark, "validate_packed_panel")
+    violations = outputs.write("violations", R.packed_violations(packed))
+    for name, how in (("quarantine", "left_semi"), ("valid", "left_anti")):
+        outputs.write(name, packed.join(violations, "series_id", how))
+    return violations
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
