@@ -70,17 +70,30 @@ def list_text(c) -> F.Column:
     return F.concat(F.lit("["), F.array_join(F.transform(c, lambda x: x.cast("string")), ", "), F.lit("]"))
 
 
+def _marked(c: str) -> F.Column:
+    """Text with one more backslash in front if it has one there, so that no text reads as the null marker."""
+    return F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c)
+
+
+def _unmarked(c: str) -> F.Column:
+    return F.when(F.col(c).startswith("\\"), F.substring(F.col(c), F.lit(2), F.length(c))).otherwise(F.col(c)).alias(c)
+
+
 def write_summary_files(loaded: DataFrame, folder: str) -> None:
-    """Summaries as CSV with a header, one folder per task_name."""
-    out = loaded.select("task_name", "model_name", "test_error", list_text(F.col("quantile_levels")).alias(
-        "quantile_levels"), "num_forecasts", "lib_version")
+    """Summaries as CSV with a header, one folder per task_name.
+
+    A folder cannot have an empty name, so that names get a full stop in front.
+    """
+    out = loaded.select(F.concat(F.lit("."), "task_name").alias("task_name"), _marked("model_name"), "test_error", list_text(F.col("quantile_levels")).alias(
+        "quantile_levels"), "num_forecasts", _marked("lib_version"))
     out.write.mode("overwrite").partitionBy("task_name").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_summary_files(spark: SparkSession, folder: str) -> DataFrame:
     df = (spark.read.schema(SUMMARY_FILE_SCHEMA).options(**CSV_OPTIONS, multiLine=True, basePath=folder)
           .csv(os.path.join(folder, "task_name=*")))
-    return df.select("task_name", "model_name", "test_error", "quantile_levels", "num_forecasts", "lib_version")
+    return df.select(F.substring(F.col("task_name"), F.lit(2), F.length("task_name")).alias("task_name"), _unmarked("model_name"), "test_error",
+                     "quantile_levels", "num_forecasts", _unmarked("lib_version"))
 
 
 def write_summaries(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,8 @@ from backcast.session import scratch_dir
 
 
 def test_summary_files_keep_spaces_quotes_and_empty_text(spark):
-    names = [" m ", "", None, 'a "b", c', "two\nlines", "back\\slash"]
-    rows = [(f"t {i % 2}", n, 0.5 * i, [0.1, 0.5] if i % 2 else None, i, "1.0") for i, n in enumerate(names)]
+    names = [" m ", "", None, 'a "b", c', "two\nlines", "back\\slash", "\\N", "\\\\N"]
+    rows = [(f"t {i % 2}" if i else "", n, 0.5 * i, [0.1, 0.5] if i % 2 else None, i, "1.0") for i, n in enumerate(names)]
     summaries = spark.createDataFrame(rows, "task_name string, model_name string, test_error double, quantile_levels array<double>, num_forecasts long, lib_version string")
     folder = scratch_dir(spark, f"summaries-test-{dt.datetime.now().timestamp()}")
     write_summary_files(summaries, folder)
