@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words between spaces that are remembered per Python worker, and matches within them; about 200 bytes each.
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 350_000
 MATCHES_REMEMBERED = 50_000
 
 
