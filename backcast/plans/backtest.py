@@ -19,6 +19,7 @@ from backcast.operators.metrics import (Metric, custom_metrics as _custom, error
 from backcast.operators.panel import PANEL_COLUMNS, clean_panel, ingest_report, latest_attributes, merge_into_panel
 from backcast.operators.versions import VersionedStore
 from backcast.operators.regression import covariate_forecasts
+from backcast.operators.tuning import tune_by_backtest as _tune
 from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligible_counts, expected_keys,
                                         ground_truth as _truth, model_inputs as _inputs,
                                         past_future_split as _split, rolling_windows as _rolling,
@@ -231,6 +232,12 @@ def gain_from_covariates(bt: Backtest, attributes: DataFrame) -> DataFrame:
         "task_id", "error_without", "error_with", gain.alias("gain"), F.coalesce("num_forecasts", F.lit(0).cast("long")).alias("num_forecasts"))
 
 
+def tune_by_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Which target transform and lag feature suit each task, by cross-validation before its first cutoff."""
+    bt = Backtest.load(spark, root)
+    return _tune(bt.tasks, bt.windows, bt.track())
+
+
 def benchmark(bt: Backtest, models: list[str], training_datasets: list[int]) -> DataFrame:
     """Baseline models over every task, scored, with the training-overlap flag per task."""
     track = bt.track()
