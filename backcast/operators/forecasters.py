@@ -20,6 +20,22 @@ FORECAST_COLUMNS = ["task_id", "model_name", "window_idx", "series_key", "target
                     "prediction", "quantiles"]
 
 
+#: Relative difference up to which two errors count as equal.
+EQUAL = 1e-9
+
+
+def best_baselines(errors: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``task_id`` and the ``model_name`` of its least ``test_error``; of equal ones the first named.
+
+    A task without any error gets the seasonal naive forecast.
+    """
+    least = errors.groupBy("task_id").agg(F.min("test_error").alias("_least"))
+    place = F.array_position(F.array(*map(F.lit, BASELINE_MODELS)), F.col("model_name"))
+    close = F.col("test_error") <= F.col("_least") + EQUAL * F.abs("_least")
+    best = errors.join(least, "task_id").where(close).groupBy("task_id").agg(F.min_by("model_name", place).alias("_best"))
+    return tasks.select("task_id").join(best, "task_id", "left").select("task_id", F.coalesce("_best", F.lit("seasonal_naive")).alias("model_name"))
+
+
 def baseline_forecasts(windows: DataFrame, track: DataFrame, panel: DataFrame, spec: DataFrame,
                        models: list[str] | None = None) -> DataFrame:
     """Forecast rows in the forecasts layout for the requested baseline models."""

@@ -107,6 +107,14 @@ def windows_with_spec(tasks: DataFrame, spec: DataFrame) -> DataFrame:
     return j.withColumn("cutoff_ts", grid_instant(F.col("cutoff_pos")))
 
 
+def windows_ahead(tasks: DataFrame, spec: DataFrame) -> DataFrame:
+    """One window per task and series whose cutoff lies after the last grid instant; a single instant has no grid to go on."""
+    start = F.greatest(F.col("length") - F.col("max_context_length"), F.lit(0))
+    return task_specs(tasks).join(spec.where("n_rows > 1"), "dataset_id").withColumns({
+        "window_idx": F.lit(0), "cutoff_pos": F.col("length"), "eligible": F.lit(True),
+        "start_pos": F.when(F.col("max_context_length").isNull(), F.lit(0)).otherwise(start).cast("long")})
+
+
 def rolling_windows(tasks: DataFrame, spec: DataFrame) -> DataFrame:
     w = windows_with_spec(tasks, spec)
     return w.select("task_id", F.col("window_idx").cast("int"), "series_key", "length",

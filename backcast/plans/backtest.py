@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backcast.operators.context import target_track
-from backcast.operators.forecasters import BASELINE_MODELS, baseline_forecasts as _baselines
+from backcast.operators.forecasters import BASELINE_MODELS, baseline_forecasts as _baselines, best_baselines
 from backcast.operators.frequency import hourly_buckets
 from backcast.operators.grid import series_grid
 from backcast.operators.metrics import (Metric, custom_metrics as _custom, error_breakdown as _breakdown,
@@ -23,7 +23,7 @@ from backcast.operators.tuning import tune_by_backtest as _tune
 from backcast.operators.windows import (POINT_METRICS, QUANTILE_METRICS, eligible_counts, expected_keys,
                                         ground_truth as _truth, model_inputs as _inputs,
                                         past_future_split as _split, rolling_windows as _rolling,
-                                        task_specs, windows_with_spec)
+                                        task_specs, windows_ahead, windows_with_spec)
 from backcast.session import materialize
 from backcast.outputs import JobOutputs
 from backcast.sources.tables import read_table
@@ -273,6 +273,22 @@ def baseline_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return forecasts
 
 
+def forecast_ahead(spark: SparkSession, root: str) -> DataFrame:
+    """Every series continued beyond its last observation by the baseline that did best in its task's backtest."""
+    return continued(Backtest.load(spark, root))
+
+
+def continued(bt: Backtest) -> DataFrame:
+    """Forecasts of ``horizon`` steps after the end of every series that has at least two instants."""
+    past = materialize(_baselines(bt.windows, bt.track(), bt.panel, bt.spec))
+    windows = past.select("task_id", "model_name", "window_idx").distinct()
+    points = scored_points(past.where("prediction IS NOT NULL"), _truth(bt.windows, bt.panel, bt.spec), _scales(bt.windows, bt.panel, bt.spec), windows, bt.tasks)
+    per_window = windows.join(window_metrics(points), ["task_id", "model_name", "window_idx"], "left")
+    best = materialize(best_baselines(evaluation_summary(past, bt.tasks, bt.windows, per_window), bt.tasks))
+    ahead = _baselines(windows_ahead(bt.tasks, bt.spec), bt.track(), bt.panel, bt.spec)
+    return ahead.join(best, ["task_id", "model_name"], "left_semi").select("task_id", "model_name", "series_key", "target_name", "step", "ts", "prediction")
+
+
 def baseline_errors(bt: Backtest, tasks: DataFrame) -> DataFrame:
     """MASE of every baseline per window of the given tasks, which need not be those of ``bt``.
 

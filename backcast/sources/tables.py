@@ -79,6 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("dataset_id", _L), ("status", _S), ("download_url", _S), ("url_type", _S),
         ("local_path", _S), ("file_size_bytes", _L), ("attempted_at", _TS),
         ("error_message", _S), ("retry_count", _I)),
+    "training_sets": _schema(
+        ("model_name", _S), ("dataset_id", _L), ("dataset_title", _S), ("declared_at", _TS)),
     "sources": _schema(
         ("source_id", _I), ("name", _S), ("priority", _I), ("kind", _S), ("base_url", _S)),
 }

@@ -9,7 +9,7 @@ import pytest
 from backcast.session import build_session
 
 TABLES = ["observations", "series_attrs", "packed_series", "tasks", "forecasts", "summaries", "metric_rows",
-          "runs", "datasets", "downloads", "sources"]
+          "runs", "datasets", "downloads", "sources", "training_sets"]
 
 
 def data_dir(name: str) -> str:
