@@ -33,3 +33,20 @@ def forecasts(spark, rows):
     """rows: (task_id, model, window, series, step, ts, prediction, quantiles)."""
     data = [(t, m, w, s, "value", ts, st, p, q, T0) for t, m, w, s, st, ts, p, q in rows]
     return spark.createDataFrame(data, SCHEMAS["forecasts"])
+
+
+def broadcasts_expanded_rows(df) -> bool:
+    """Run ``df`` and tell whether it broadcast rows that it had expanded from ranges, before a shuffle measured them."""
+    df.collect()
+    inside, skip = None, None  # depths of the broadcast and of the shuffle that the line lies in
+    for line in df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*("))
+        skip = None if skip is not None and depth <= skip else skip
+        inside = None if inside is not None and depth <= inside else inside
+        if "BroadcastExchange" in line:
+            inside, skip = depth, None
+        elif "ShuffleQueryStage" in line or " Exchange " in line:
+            skip = depth if skip is None else skip
+        elif inside is not None and skip is None and "explode(sequence(" in line:
+            return True
+    return False
