@@ -33,3 +33,11 @@ def test_no_frame_of_the_track_is_read_anew_for_every_row(spark):
     p, spec, _ = _inputs(spark)
     plan = target_track(p, spec)._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "window" in plan and "currentrow$(), unboundedfollowing" not in plan and "1, unboundedfollowing" not in plan
+
+
+def test_contexts_start_at_their_first_value_and_are_not_broadcast(spark):
+    p, spec, windows = _inputs(spark)
+    values = context_values(windows, target_track(p, spec).checkpoint())
+    assert not broadcasts_expanded_rows(values)
+    rows = sorted((r.series_key, r.k, r.y) for r in values.collect())
+    assert rows == [("A", 0, 4.0), ("A", 1, 4.0), ("A", 2, 2.0), ("A", 3, 8.0), ("B", 0, 3.0), *[("D", k, 294.0 + k) for k in range(4)]]
