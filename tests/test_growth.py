@@ -41,3 +41,11 @@ def test_contexts_start_at_their_first_value_and_are_not_broadcast(spark):
     assert not broadcasts_expanded_rows(values)
     rows = sorted((r.series_key, r.k, r.y) for r in values.collect())
     assert rows == [("A", 0, 4.0), ("A", 1, 4.0), ("A", 2, 2.0), ("A", 3, 8.0), ("B", 0, 3.0), *[("D", k, 294.0 + k) for k in range(4)]]
+
+
+def test_seasonal_error_does_not_broadcast_the_grid(spark):
+    p, spec, windows = _inputs(spark)
+    seasons = task(spark, 2, max_ctx=4).withColumn("seasonality", F.explode(F.sequence(F.lit(1), F.lit(40)))).withColumn("task_id", F.col("seasonality").cast("long"))
+    errors = seasonal_error(windows_with_spec(seasons, spec).checkpoint(), p, spec)
+    assert not broadcasts_expanded_rows(errors)
+    assert {r.series_key: r.abs_scale for r in errors.where("task_id = 2").collect()} == {"A": 2.0, "B": None, "C": None, "D": 2.0}
