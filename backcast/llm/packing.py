@@ -143,8 +143,8 @@ def cut_pieces(text: Column, tokenizer_path: str, end_id: int, capacity: int) ->
     return F.arrow_udf(encode, "array<struct<length: bigint, ids_crc32: bigint>>")(text)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
-    """One row per piece of each document: which ids it holds and its place in the packed sequences."""
-    cut = docs.select("doc_id", F.posexplode(cut_pieces(F.col("text"), tokenizer_path, end_id, capacity)).alias("piece", "_cut"))
-    pieces = cut.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), "_cut.length", "_cut.ids_crc32")
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 4096, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per piece of each document: which ids it holds, its place in the packed sequences, and the document's ``carried`` columns."""
+    cut = docs.select("doc_id", *carried, F.posexplode(cut_pieces(F.col("text"), tokenizer_path, end_id, capacity)).alias("piece", "_cut"))
+    pieces = cut.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), "_cut.length", "_cut.ids_crc32", *carried)
     return pack(stored(pieces, "pieces"), capacity)

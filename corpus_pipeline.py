@@ -46,8 +46,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents into sequences of 4096 tokens; every piece keeps its document's language, so that a training run can weigh languages."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), carried=("lang",))
 
 
 STAGES = [("language", known_language), ("near_duplicates", without_near_duplicates),

@@ -37,6 +37,8 @@ def test_the_language_stage_fills_and_mends_labels(spark):
     docs = spark.createDataFrame([*rows, wrong, unknown, (502, "12 %", "aa"), (503, None, "aa")], "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect() if r.doc_id >= 500}
     assert found == {500: "aa", 501: "bb"}
+    packed = corpus_pipeline.packed(spark, corpus_pipeline.known_language(spark, docs, ""), "")
+    assert {r.doc_id: r.lang for r in packed.collect() if r.doc_id >= 500} == found
     blank = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang for r in corpus_pipeline.known_language(spark, blank, "").collect()} == {None}
 
