@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from backcast.operators.context import target_track
 from backcast.operators.grid import series_grid
 from backcast.operators.metrics import seasonal_error
-from backcast.operators.statistical import context_values
-from backcast.operators.windows import windows_with_spec
+from backcast.operators.restore import difference_scales, restored
+from backcast.operators.statistical import context_values, panel_autoregression, panel_theta
+from backcast.operators.windows import ground_truth, windows_with_spec
+from backcast.outputs import JobOutputs
+from backcast.plans.panel import fill_missing
+from backcast.session import materialize
 from tests.helpers import broadcasts_expanded_rows, panel, task
 
 
@@ -49,3 +53,61 @@ def test_seasonal_error_does_not_broadcast_the_grid(spark):
     errors = seasonal_error(windows_with_spec(seasons, spec).checkpoint(), p, spec)
     assert not broadcasts_expanded_rows(errors)
     assert {r.series_key: r.abs_scale for r in errors.where("task_id = 2").collect()} == {"A": 2.0, "B": None, "C": None, "D": 2.0}
+
+
+def test_known_values_on_a_filled_grid_do_not_broadcast_it(spark):
+    p, spec, _ = _inputs(spark)
+    known = fill_missing(p, spec).where("value IS NOT NULL")
+    assert not broadcasts_expanded_rows(known)
+    assert known.count() == 6 + 3 + 2 + 300
+
+
+def test_known_truth_does_not_broadcast_the_horizons(spark):
+    p, spec, windows = _inputs(spark)
+    known = ground_truth(windows, p, spec).where("y IS NOT NULL")
+    assert not broadcasts_expanded_rows(known)
+    assert known.count() == 8
+
+
+def _broadcasts(spark, df) -> int:
+    """Tables that ``df`` broadcasts when Spark's own limit lets it broadcast all that is small."""
+    for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(name, "10MB")
+    df = df.select("*")
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("BroadcastExchange")
+
+
+def _values(spark):
+    p, spec, windows = _inputs(spark)
+    seasons = windows.select("task_id", "seasonality").distinct()
+    return materialize(context_values(windows, target_track(p, spec))), seasons
+
+
+def test_autoregression_leaves_the_contexts_off_the_driver(spark):
+    values, _ = _values(spark)
+    assert _broadcasts(spark, panel_autoregression(values)) == 0
+
+
+def test_theta_leaves_the_contexts_off_the_driver(spark):
+    values, seasons = _values(spark)
+    assert _broadcasts(spark, panel_theta(values, seasons)) == 0
+
+
+def test_restoring_leaves_the_contexts_off_the_driver(spark):
+    values, seasons = _values(spark)
+    scales = materialize(difference_scales(values, seasons))
+    forecasts = scales.select("task_id", "window_idx", "series_key", "target_name", F.lit(1).alias("step"), F.lit(1.0).alias("z"))
+    assert _broadcasts(spark, restored(forecasts, scales, values)) == 0
+
+
+def test_kept_tables_are_read_by_column(spark):
+    kept = materialize(spark.range(5).selectExpr("id", "id * 2 AS twice"))
+    plan = kept.select("twice")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<twice:bigint>" in plan and sorted(r.twice for r in kept.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_a_folder_does_not_get_a_file_from_every_task(spark):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "id % 5 AS part")
+    stored = JobOutputs(spark, "made_up").write("rows", rows, partition_by=("part",))
+    assert len(stored.inputFiles()) == 5 and stored.count() == 400
