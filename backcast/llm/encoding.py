@@ -18,9 +18,9 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words between spaces that are remembered per Python worker, and matches within them; about 200 bytes each.
-WORDS_REMEMBERED = 350_000
-MATCHES_REMEMBERED = 50_000
+#: Repeated words between spaces that are remembered per Python worker, and matches lately found in words; about 200 bytes each.
+WORDS_REMEMBERED = 150_000
+MATCHES_REMEMBERED = 100_000
 
 
 def _cut_pattern(spec: dict) -> str | None:
@@ -81,12 +81,14 @@ class TextEncoder:
         """Put the ids of words that are not remembered in their places."""
         missing = [i for i, ids in enumerate(coded) if ids is None]
         found = {words[i]: self.matches(words[i]) for i in missing}
-        self._learn({m for matches in found.values() for m in matches if m not in self.known})
+        unseen = {m for matches in found.values() for m in matches if m not in self.known}
+        self._learn(unseen)
         new = {word: b"".join(map(self.known.__getitem__, matches)) for word, matches in found.items()}
         for i in missing:
             coded[i] = new[words[i]]
         if len(self.words) < WORDS_REMEMBERED:
-            self.words.update(new)
+            # Most words of a corpus occur once; only those met again are worth their memory.
+            self.words.update((word, new[word]) for word, matches in found.items() if unseen.isdisjoint(matches))
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

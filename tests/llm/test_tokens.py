@@ -34,6 +34,14 @@ def test_encoder_gives_the_ids_of_the_library(tokenizers, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_encoder_remembers_only_words_that_come_again(tokenizers):
+    encoder = TextEncoder(os.path.join(tokenizers, "word_bpe_49k.json"))
+    encoder.encode("zyqqa vlorp")
+    assert not encoder.words
+    encoder.encode("zyqqa")
+    assert set(encoder.words) == {"zyqqa"}
+
+
 def test_byte_bpe_gives_the_ids_of_the_library_and_decodes_them(spark, docs_of, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.byte_vocabulary(path).ranks, special_tokens={})
