@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backcast.operators.context import target_track
-from backcast.operators.grid import series_grid
+from backcast.operators.grid import positioned, series_grid
 from backcast.operators.metrics import seasonal_error
 from backcast.operators.restore import difference_scales, restored
 from backcast.operators.statistical import context_values, panel_autoregression, panel_theta
@@ -39,6 +39,12 @@ def test_no_frame_of_the_track_is_read_anew_for_every_row(spark):
     assert "window" in plan and "currentrow$(), unboundedfollowing" not in plan and "1, unboundedfollowing" not in plan
 
 
+def test_a_position_is_computed_once_per_row(spark):
+    p, spec, _ = _inputs(spark)
+    plan = positioned(p, spec).where("on_grid").select("series_key", "pos")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("add_months") <= 4  # two for the position, two for its instant
+
+
 def test_contexts_start_at_their_first_value_and_are_not_broadcast(spark):
     p, spec, windows = _inputs(spark)
     values = context_values(windows, target_track(p, spec).checkpoint())
