@@ -1,5 +1,7 @@
 """Plans whose work and memory must grow no faster than the rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from backcast.operators.restore import difference_scales, restored
 from backcast.operators.statistical import context_values, panel_autoregression, panel_theta
 from backcast.operators.windows import ground_truth, windows_with_spec
 from backcast.outputs import JobOutputs
+from backcast.plans.backtest import Backtest
+from backcast.plans.models import _first_past
 from backcast.plans.panel import fill_missing
-from backcast.session import materialize
+from backcast.session import materialize, scratch_dir
 from tests.helpers import broadcasts_expanded_rows, panel, task
 
 
@@ -45,6 +49,15 @@ def test_a_position_is_computed_once_per_row(spark):
     assert 0 < plan.count("add_months") <= 4  # two for the position, two for its instant
 
 
+def test_only_what_is_read_twice_is_kept_of_the_windows(spark):
+    p, spec, windows = _inputs(spark)
+    kept = lambda: {name for name in os.listdir(scratch_dir(spark, "")) if name.startswith("kept-")}
+    before = kept()
+    past = _first_past(Backtest(p, spec, task(spark, 2, seasonality=2, max_ctx=4), windows))
+    assert len(kept() - before) == 1
+    assert sorted(r.y for r in past.where("series_key = 'D'").collect()) == [294, 295, 296, 297]
+
+
 def test_contexts_start_at_their_first_value_and_are_not_broadcast(spark):
     p, spec, windows = _inputs(spark)
     values = context_values(windows, target_track(p, spec).checkpoint())
