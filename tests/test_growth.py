@@ -74,6 +74,22 @@ def test_seasonal_error_does_not_broadcast_the_grid(spark):
     assert {r.series_key: r.abs_scale for r in errors.where("task_id = 2").collect()} == {"A": 2.0, "B": None, "C": None, "D": 2.0}
 
 
+@pytest.mark.parametrize("season", [1, 3, 7])
+def test_seasonal_error_fills_no_grid_and_compares_across_chunks(spark, monkeypatch, season):
+    monkeypatch.setattr("backcast.operators.metrics.POSITION_CHUNK", 4)
+    values = [None if i % 11 == 5 else i * i % 17 for i in range(40)]
+    p = panel(spark, {"A": values}).checkpoint()
+    spec = series_grid(p).checkpoint()
+    errors = seasonal_error(windows_with_spec(task(spark, 4, num_windows=3, seasonality=season, max_ctx=21), spec).checkpoint(), p, spec)
+    assert "explode(sequence(" not in errors._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.window_idx: (r.abs_scale, r.sq_scale) for r in errors.collect()}
+    for window, cutoff in enumerate([28, 32, 36]):
+        context = values[cutoff - 21:cutoff]
+        steps = [abs(b - a) for a, b in zip(context, context[season:]) if a is not None and b is not None]
+        assert got.pop(window) == pytest.approx((sum(steps) / len(steps), sum(d * d for d in steps) / len(steps)))
+    assert not got
+
+
 def test_known_values_on_a_filled_grid_do_not_broadcast_it(spark):
     p, spec, _ = _inputs(spark)
     known = fill_missing(p, spec).where("value IS NOT NULL")
