@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backcast.operators.sequence import POSITION_CHUNK, explode_range, range_sums, running_totals
+from backcast.operators.sequence import POSITION_CHUNK, explode_range, range_sums, running_totals, unbroadcast
 
 EWM_ALPHA = 0.9
 # Weights of the exponentially weighted mean fall as (1 - alpha)^k; beyond this
@@ -38,17 +38,24 @@ def _window_bounds(windows: DataFrame) -> DataFrame:
 
 
 def forward_fill(filled: DataFrame) -> DataFrame:
-    """Carry the last value forward; leading gaps take the first value; all-missing gives 0."""
-    from backcast.operators.context import _carry
-    from backcast.operators.sequence import POSITION_CHUNK
-    df = filled.select("series_key", "pos", "ts", F.col("value").alias("y"), F.struct("pos", "ts").alias("_ord"))
-    df = df.withColumn("_pc", F.floor(F.col("pos") / F.lit(POSITION_CHUNK)).cast("long"))
+    """Carry the last value forward; leading gaps take the first value; all-missing gives 0.
+
+    Values are carried within position chunks, whose first rows hold what the
+    chunk passes on. Both read the same shuffled rows, so the grid is filled once.
+    """
+    df = filled.select("series_key", "pos", "ts", "value", F.floor(F.col("pos") / F.lit(POSITION_CHUNK)).cast("long").alias("_pc"))
+    df = df.where("series_key IS NOT NULL AND _pc IS NOT NULL")  # implied by the join; said here, both of its sides share one shuffle
     # Off-grid rows share their floor position with a grid row; (pos, ts) keeps time order.
-    df = _carry(df, ["series_key"], forward=True, order="_ord")
-    first = filled.where(F.col("value").isNotNull()).groupBy("series_key").agg(
-        F.min_by("value", F.struct("pos", "ts")).alias("_first"))
-    df = df.join(first, on="series_key", how="left")
-    return df.select("series_key", "ts", F.coalesce("y", "last_y", "_first", F.lit(0.0)).alias("value_filled"))
+    rows = Window.partitionBy("series_key", "_pc").orderBy("pos", "ts")
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    df = df.select("series_key", "_pc", "ts", F.last("value", ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_last"),
+                   F.row_number().over(rows).alias("_n"), F.first("value", ignorenulls=True).over(whole).alias("_head"), F.last("value", ignorenulls=True).over(whole).alias("_tail"))
+    series = Window.partitionBy("series_key").orderBy("_pc")
+    chunks = df.where("_n = 1").select(
+        "series_key", "_pc", F.last("_tail", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.first("_head", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_first"))
+    df = df.select("series_key", "_pc", "ts", "_last").join(unbroadcast(chunks), ["series_key", "_pc"])
+    return df.select("series_key", "ts", F.coalesce("_last", "_carry", "_first", F.lit(0.0)).alias("value_filled"))
 
 
 def calendar_features(filled: DataFrame) -> DataFrame:

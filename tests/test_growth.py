@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backcast.operators.context import target_track
+from backcast.operators.features import forward_fill
 from backcast.operators.grid import positioned, series_grid
 from backcast.operators.metrics import seasonal_error
 from backcast.operators.restore import difference_scales, restored
@@ -90,6 +91,23 @@ def test_seasonal_error_fills_no_grid_and_compares_across_chunks(spark, monkeypa
     assert not got
 
 
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+GAPS = {"A": [None, 1, "absent", "absent", None, 2, "absent", "absent", "absent", "absent", "absent", 7, None], "B": [None, None]}
+
+
+def test_forward_fill_fills_the_grid_once_and_carries_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr("backcast.operators.features.POSITION_CHUNK", 4)
+    p = materialize(panel(spark, GAPS))
+    filled = forward_fill(fill_missing(p, materialize(series_grid(p))))
+    assert "ReusedExchange" in _final_plan(filled) and _final_plan(filled).count("Scan parquet") <= 4
+    values = {key: [r.value_filled for r in sorted(filled.where(F.col("series_key") == key).collect(), key=lambda r: r.ts)] for key in GAPS}
+    assert values == {"A": [*[1.0] * 5, *[2.0] * 6, 7.0, 7.0], "B": [0.0, 0.0]}
+
+
 def test_known_values_on_a_filled_grid_do_not_broadcast_it(spark):
     p, spec, _ = _inputs(spark)
     known = fill_missing(p, spec).where("value IS NOT NULL")
