@@ -99,6 +99,17 @@ def _final_plan(df):
 GAPS = {"A": [None, 1, "absent", "absent", None, 2, "absent", "absent", "absent", "absent", "absent", 7, None], "B": [None, None]}
 
 
+def test_a_track_places_the_panel_once_and_spans_empty_chunks(spark, monkeypatch):
+    monkeypatch.setattr("backcast.operators.context.POSITION_CHUNK", 4)
+    p = materialize(panel(spark, GAPS))
+    track = target_track(p, materialize(series_grid(p)))
+    assert "ReusedExchange" in _final_plan(track) and _final_plan(track).count("Scan parquet") == 3  # the panel, and the grid for its rows and for the chunks
+    rows = sorted((r.pos, r.y, r.cnt, r.last_pos, r.next_pos) for r in track.where("series_key = 'A' AND target_name = 'value'").collect())
+    last, after = [None, *[1] * 4, *[5] * 6, 11, 11], [1, 1, *[5] * 4, *[11] * 6, None]
+    values, counts = {1: 1.0, 5: 2.0, 11: 7.0}, [0, *[1] * 4, *[2] * 6, 3, 3]
+    assert rows == [(pos, values.get(pos), counts[pos], last[pos], after[pos]) for pos in range(13)]
+
+
 def test_forward_fill_fills_the_grid_once_and_carries_across_chunks(spark, monkeypatch):
     monkeypatch.setattr("backcast.operators.features.POSITION_CHUNK", 4)
     p = materialize(panel(spark, GAPS))
